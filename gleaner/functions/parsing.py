@@ -80,8 +80,8 @@ def parse_key(c: Column) -> tuple[Column, Column]:
 def parse_date(t: Column) -> Column:
     """Date of already trimmed text in ``yyyy-MM-dd`` or ``M/d/yyyy``; NULL otherwise."""
     return (
-        F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
-        .when(t.rlike(US_DATE_PATTERN), F.try_to_date(t, F.lit("M/d/yyyy")))
+        F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+        .when(t.rlike(US_DATE_PATTERN), F.try_to_date(t, "M/d/yyyy"))
     )
 
 
