@@ -38,10 +38,14 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    Read from the running session: the context's checkpoint folder (set from that
+    setting at start-up, or later with ``setCheckpointDir``), else the setting itself.
+    """
+    root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
