@@ -38,9 +38,14 @@ ISO_TIMESTAMP_PATTERN = (
 US_TIMESTAMP_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
 
 
+# Characters trimmed from number, date and time fields: space, tab, line feed, vertical
+# tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def trimmed(c: Column) -> Column:
     """Strip leading and trailing white space."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def is_missing_text(c: Column) -> Column:
@@ -85,15 +90,12 @@ def parse_date(t: Column) -> Column:
     )
 
 
-def _group(t: Column, pattern: str, index: int) -> Column:
-    return F.regexp_extract(t, pattern, index)
-
-
-def _timestamp_from_parts(year, month, day, hour, minute, seconds: Column) -> Column:
-    """A timestamp without zone, NULL for impossible values (Feb 30, hour 25, second 60)."""
-    ok = seconds < F.lit(60)
+def _make_timestamp(year, month, day, hour, minute, seconds: Column) -> Column:
+    """A timestamp without zone from text fields; NULL for impossible values
+    (Feb 30, hour 25, minute 60, second 60)."""
+    seconds = seconds.cast("decimal(8,6)")
     return F.when(
-        ok,
+        seconds < F.lit(60),
         F.try_make_timestamp_ntz(
             year.cast("int"), month.cast("int"), day.cast("int"),
             hour.cast("int"), minute.cast("int"), seconds,
@@ -102,19 +104,24 @@ def _timestamp_from_parts(year, month, day, hour, minute, seconds: Column) -> Co
 
 
 def parse_timestamp(t: Column) -> Column:
-    """Timestamp (without zone) of already trimmed text in the accepted forms; NULL otherwise."""
-    iso, us = ISO_TIMESTAMP_PATTERN, US_TIMESTAMP_PATTERN
-    iso_seconds = F.concat(_group(t, iso, 6), _group(t, iso, 7)).cast("decimal(8,6)")
-    us_seconds = F.coalesce(F.nullif(_group(t, us, 7), F.lit("")), F.lit("0")).cast("decimal(8,6)")
-    iso_value = _timestamp_from_parts(
-        _group(t, iso, 1), _group(t, iso, 2), _group(t, iso, 3),
-        _group(t, iso, 4), _group(t, iso, 5), iso_seconds,
-    )
-    us_value = _timestamp_from_parts(
-        _group(t, us, 3), _group(t, us, 1), _group(t, us, 2),
-        _group(t, us, 4), _group(t, us, 5), us_seconds,
-    )
-    return F.when(t.rlike(iso), iso_value).when(t.rlike(us), us_value)
+    """Timestamp (without zone) of already trimmed text in the accepted forms; NULL otherwise.
+
+    The ISO form is fixed-width up to the seconds, so its fields are cut by position;
+    the month-first form has variable widths and is split on its separators.
+    """
+    def cut(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length)
+
+    iso = _make_timestamp(cut(1, 4), cut(6, 2), cut(9, 2), cut(12, 2), cut(15, 2),
+                          F.substring(t, 18, 9))
+    parts = F.split(t, "[/ :]")
+
+    def part(i: int) -> Column:
+        return F.try_element_at(parts, F.lit(i))
+
+    us = _make_timestamp(part(3), part(1), part(2), part(4), part(5),
+                         F.coalesce(part(6), F.lit("0")))
+    return F.when(t.rlike(ISO_TIMESTAMP_PATTERN), iso).when(t.rlike(US_TIMESTAMP_PATTERN), us)
 
 
 def too_long(c: Column, limit: int) -> Column:

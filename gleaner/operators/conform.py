@@ -37,34 +37,51 @@ class UnknownColumns(ValueError):
     """The batch has columns the table does not declare."""
 
 
-def _convert(spec: ColumnSpec, raw: Column) -> tuple[Column, Column | None]:
-    """``(typed value, error message or NULL)`` for one declared column."""
-    if spec.kind == TEXT:
-        value = null_if_missing(raw)
-        if spec.limit is None:
-            return value, None
-        return value, F.when(too_long(value, spec.limit), F.lit(f"{spec.name}: too long"))
+def _trim_name(c: ColumnSpec) -> str:
+    return f"_trimmed_{c.name}"
 
-    t = trimmed(raw)
-    present = ~is_missing_text(t)
-    if spec.kind == ID:
-        value = F.when(present, parse_integer(t, "bigint"))
-        error = F.when(present & value.isNull(), F.lit(f"{spec.name}: bad integer"))
-    elif spec.kind == INT:
-        value = F.when(present, parse_integer(t, "int"))
-        error = (
-            F.when(present & ~is_integer_text(t), F.lit(f"{spec.name}: bad integer"))
-            .when(present & value.isNull(), F.lit(f"{spec.name}: out of range"))
-        )
-    elif spec.kind == DATE:
-        value = F.when(present, parse_date(t))
-        error = F.when(present & value.isNull(), F.lit(f"{spec.name}: bad date"))
-    elif spec.kind == TIMESTAMP:
-        value = F.when(present, parse_timestamp(t))
-        error = F.when(present & value.isNull(), F.lit(f"{spec.name}: bad timestamp"))
+
+def _present_name(c: ColumnSpec) -> str:
+    return f"_present_{c.name}"
+
+
+def _syntax_name(c: ColumnSpec) -> str:
+    return f"_integer_{c.name}"
+
+
+def _value(c: ColumnSpec) -> Column:
+    """Typed value of a declared column from the trimmed text and presence flag."""
+    if c.kind == TEXT:
+        return null_if_missing(F.col(c.name))
+    t, present = F.col(_trim_name(c)), F.col(_present_name(c))
+    if c.kind == ID:
+        parsed = parse_integer(t, "bigint")
+    elif c.kind == INT:
+        parsed = parse_integer(t, "int")
+    elif c.kind == DATE:
+        parsed = parse_date(t)
+    elif c.kind == TIMESTAMP:
+        parsed = parse_timestamp(t)
     else:
-        raise ValueError(f"unknown column kind {spec.kind!r}")
-    return value, error
+        raise ValueError(f"unknown column kind {c.kind!r}")
+    return F.when(present, parsed)
+
+
+def _error(c: ColumnSpec) -> Column | None:
+    """Error message of a declared column from its typed value, or NULL."""
+    value = F.col(c.name)
+    if c.kind == TEXT:
+        if c.limit is None:
+            return None
+        return F.when(too_long(value, c.limit), F.lit(f"{c.name}: too long"))
+    present = F.col(_present_name(c))
+    if c.kind == INT:
+        return (
+            F.when(present & ~F.col(_syntax_name(c)), F.lit(f"{c.name}: bad integer"))
+            .when(present & value.isNull(), F.lit(f"{c.name}: out of range"))
+        )
+    message = {ID: "bad integer", DATE: "bad date", TIMESTAMP: "bad timestamp"}[c.kind]
+    return F.when(present & value.isNull(), F.lit(f"{c.name}: {message}"))
 
 
 def bind_by_name(batch: DataFrame, spec: TableSpec) -> DataFrame:
@@ -82,16 +99,31 @@ def bind_by_name(batch: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def conform(batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """Typed columns of ``spec`` plus ``errors`` for an upload batch of text columns."""
+    """Typed columns of ``spec`` plus ``errors`` for an upload batch of text columns.
+
+    Three projections, each referring to the previous one's columns so no expression
+    is copied: trimmed text of number, date and time fields; typed values with their
+    presence flags; the error list.
+    """
     text = bind_by_name(batch, spec)
-    values, errors = [], []
-    for c in spec.columns:
-        value, error = _convert(c, F.col(c.name))
-        values.append(value.cast(c.spark_type).alias(c.name))
-        if error is not None:
-            errors.append(error)
+    parsed = [c for c in spec.columns if c.kind != TEXT]
+    trimmed_text = text.select(
+        *spec.column_names, *[trimmed(F.col(c.name)).alias(_trim_name(c)) for c in parsed]
+    )
+    flags = []
+    for c in parsed:
+        t = F.col(_trim_name(c))
+        flags.append((~is_missing_text(t)).alias(_present_name(c)))
+        if c.kind == INT:
+            flags.append(is_integer_text(t).alias(_syntax_name(c)))
+    with_flags = trimmed_text.select("*", *flags)
+    typed = with_flags.select(
+        *[_value(c).cast(c.spark_type).alias(c.name) for c in spec.columns],
+        *[F.col(f.name) for f in with_flags.schema.fields if f.name.startswith(("_present_", "_integer_"))],
+    )
+    errors = [e for e in (_error(c) for c in spec.columns) if e is not None]
     error_list = F.array_compact(F.array(*errors)) if errors else F.array().cast("array<string>")
-    return text.select(*values, error_list.alias("errors"))
+    return typed.select(*spec.column_names, error_list.alias("errors"))
 
 
 def _conform_table(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame:

@@ -3,16 +3,21 @@
 A folder of stored tables holds one Parquet file or directory per table, named
 ``<table>.parquet``. Analyses accept either such a folder or a :class:`Tables` value,
 so callers can pass frames that come from anywhere (a catalog, JDBC, a test).
+
+Tables opened from a folder are read on first use only, so a query that needs one table
+does not list files or read footers of the other three.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from .schemas import MANIFEST
 
+TABLE_NAMES: tuple[str, ...] = tuple(s.name for s in MANIFEST)
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -23,25 +28,64 @@ def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", "true").parquet(table_path(root, name))
 
 
-@dataclass(frozen=True)
 class Tables:
-    providers: DataFrame
-    receivers: DataFrame
-    food_listings: DataFrame
-    claims: DataFrame
+    """Providers, receivers, food listings and claims as DataFrames."""
+
+    def __init__(
+        self,
+        providers: DataFrame | None = None,
+        receivers: DataFrame | None = None,
+        food_listings: DataFrame | None = None,
+        claims: DataFrame | None = None,
+        *,
+        loader: Callable[[str], DataFrame] | None = None,
+    ):
+        self._frames = {
+            "providers": providers,
+            "receivers": receivers,
+            "food_listings": food_listings,
+            "claims": claims,
+        }
+        self._loader = loader
+        missing = [k for k, v in self._frames.items() if v is None]
+        if missing and loader is None:
+            raise ValueError(f"no frame and no loader for: {', '.join(missing)}")
 
     def get(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._frames:
+            raise KeyError(name)
+        if self._frames[name] is None:
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
+
+    @property
+    def providers(self) -> DataFrame:
+        return self.get("providers")
+
+    @property
+    def receivers(self) -> DataFrame:
+        return self.get("receivers")
+
+    @property
+    def food_listings(self) -> DataFrame:
+        return self.get("food_listings")
+
+    @property
+    def claims(self) -> DataFrame:
+        return self.get("claims")
 
     def replace(self, **frames: DataFrame) -> "Tables":
-        values = {s.name: self.get(s.name) for s in MANIFEST}
-        values.update(frames)
-        return Tables(**values)
+        """A copy with some tables swapped for other frames."""
+        unknown = set(frames) - set(TABLE_NAMES)
+        if unknown:
+            raise KeyError(", ".join(sorted(unknown)))
+        values = {k: frames.get(k, v) for k, v in self._frames.items()}
+        return Tables(**values, loader=self._loader)
 
 
 def load_tables(spark: SparkSession, root: str) -> Tables:
-    """Lazily open the four stored tables under ``root``; nothing is read until an action."""
-    return Tables(**{s.name: read_stored(spark, root, s.name) for s in MANIFEST})
+    """Open the four stored tables under ``root``; each is read when first used."""
+    return Tables(loader=lambda name: read_stored(spark, root, name))
 
 
 def as_tables(spark: SparkSession, source: "str | Tables") -> Tables:

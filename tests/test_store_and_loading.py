@@ -20,7 +20,7 @@ from gleaner.schemas import CLAIMS, MANIFEST, PROVIDERS
 from gleaner.sources.csv import read_csv, read_csv_inferred, write_csv
 from gleaner.sources.store import TableStore
 
-from .fixture import CLAIM_ROWS, LISTING_ROWS, PROVIDER_ROWS, RECEIVER_ROWS, fixture_tables
+from .fixture import fixture_tables
 
 
 @pytest.fixture
