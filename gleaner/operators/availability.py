@@ -11,8 +11,8 @@ Spark's own ``NOT IN`` plans a null-aware anti join that always broadcasts the s
 which does not scale with the claims table. Here the completed food_ids are reduced to
 distinct keys with a map-side partial aggregate, the listings are anti-joined against
 them (sort-merge or broadcast, as measured sizes allow), and the NULL rules are applied
-with one scalar flag computed from the same aggregate, whose shuffle Spark reuses.
-Expiry dates are ignored.
+with one scalar flag: a global aggregate over the completed claims, computed once as a
+scalar subquery. Expiry dates are ignored.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.ordering import ranked
 from ..schemas import COMPLETED
 from ..tables import Tables, as_tables
 from .listings import in_cities, listing_view
-from ..functions.ordering import ranked
 
 # Values of the scalar flag computed from the completed claims.
 _NO_COMPLETED = 0  # every listing qualifies, NULL food_id included
@@ -40,14 +40,16 @@ def completed_food_groups(claims: DataFrame) -> DataFrame:
     )
 
 
-def available_from_groups(listings: DataFrame, done: DataFrame) -> DataFrame:
-    """Listing rows available given ``done``, the completed claims grouped by food_id."""
-    flag = done.select(
+def _null_rule_flag(done: DataFrame) -> "F.Column":
+    """Scalar flag of the NOT IN rules from completed claims, or their food_id groups."""
+    return done.select(
         F.when(F.count(F.lit(1)) == 0, F.lit(_NO_COMPLETED))
         .when(F.max(F.col("food_id").isNull().cast("int")) == 1, F.lit(_SOME_UNKEYED))
         .otherwise(F.lit(_ALL_KEYED))
     ).scalar()
-    done_ids = done.where(F.col("food_id").isNotNull()).select("food_id")
+
+
+def _apply(listings: DataFrame, done_ids: DataFrame, flag) -> DataFrame:
     kept = listings.join(done_ids, "food_id", "left_anti")
     return kept.where(
         (flag == F.lit(_NO_COMPLETED))
@@ -55,9 +57,21 @@ def available_from_groups(listings: DataFrame, done: DataFrame) -> DataFrame:
     ).select(*listings.columns)
 
 
+def available_from_groups(listings: DataFrame, done: DataFrame) -> DataFrame:
+    """Listing rows available given ``done``, the completed claims grouped by food_id."""
+    done_ids = done.where(F.col("food_id").isNotNull()).select("food_id")
+    return _apply(listings, done_ids, _null_rule_flag(done))
+
+
 def available_rows(t: Tables) -> DataFrame:
-    """Available listing rows with the stored column names."""
-    return available_from_groups(t.food_listings, completed_food_groups(t.claims))
+    """Available listing rows with the stored column names.
+
+    The flag is a global aggregate over the completed claims (partial per task, no
+    shuffle by key); the anti join's right side is their distinct non-NULL food_ids.
+    """
+    done = t.claims.where(F.col("status") == F.lit(COMPLETED)).select("food_id")
+    done_ids = done.where(F.col("food_id").isNotNull()).distinct()
+    return _apply(t.food_listings, done_ids, _null_rule_flag(done))
 
 
 AVAILABLE_LISTINGS_SQL = """
