@@ -91,31 +91,40 @@ def _text_batch(spark: SparkSession, source, spec: TableSpec) -> DataFrame | Non
 def key_and_reference_problems(
     store: TableStore, spec: TableSpec, batch: DataFrame
 ) -> list[str]:
-    """Violations of a typed batch: NULL, repeated or stored keys, and orphan references."""
+    """Violations of a typed batch: NULL, repeated or stored keys, and orphan references.
+
+    All counts come back from one Spark action: the key counts and one orphan count per
+    reference are unioned into a handful of ``(check, n)`` rows.
+    """
     key = spec.key
     per_key = batch.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     stored = distinct_keys(store.read(spec.name), key, key).withColumn("_stored", F.lit(True))
-    counts = (
-        per_key.join(stored, key, "left")
-        .agg(
-            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0)).alias("null"),
-            F.count_if(F.col(key).isNotNull() & (F.col("n") >= 2)).alias("repeated"),
-            F.count_if(F.col("_stored").isNotNull()).alias("stored"),
-        )
-        .first()
-    )
+
+    def check(name: str, count) -> "F.Column":
+        return F.struct(F.lit(name).alias("check"), count.cast("bigint").alias("n"))
+
+    counts = per_key.join(stored, key, "left").agg(F.array(
+        check("null", F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0))),
+        check("repeated", F.count_if(F.col(key).isNotNull() & (F.col("n") >= 2))),
+        check("stored", F.count_if(F.col("_stored").isNotNull())),
+    ).alias("c")).select(F.inline("c"))
+    for ref in spec.references:
+        bad = orphans(batch.select(ref.column), ref.column, store.read(ref.parent),
+                      ref.parent_column)
+        counts = counts.unionByName(
+            bad.agg(F.array(check(ref.column, F.count(F.lit(1)))).alias("c")).select(F.inline("c")))
+    n = {r["check"]: r["n"] for r in counts.collect()}
+
     problems = []
-    if counts["null"]:
-        problems.append(f"{counts['null']} rows with a NULL {key}")
-    if counts["repeated"]:
-        problems.append(f"{counts['repeated']} {key} values repeated in the batch")
-    if counts["stored"]:
-        problems.append(f"{counts['stored']} {key} values already stored")
+    if n["null"]:
+        problems.append(f"{n['null']} rows with a NULL {key}")
+    if n["repeated"]:
+        problems.append(f"{n['repeated']} {key} values repeated in the batch")
+    if n["stored"]:
+        problems.append(f"{n['stored']} {key} values already stored")
     for ref in spec.references:
-        parent = store.read(ref.parent)
-        n = orphans(batch.select(ref.column), ref.column, parent, ref.parent_column).count()
-        if n:
-            problems.append(f"{n} rows whose {ref.column} has no {ref.parent} row")
+        if n[ref.column]:
+            problems.append(f"{n[ref.column]} rows whose {ref.column} has no {ref.parent} row")
     return problems
 
 
