@@ -11,7 +11,7 @@ Spark's own ``NOT IN`` plans a null-aware anti join that always broadcasts the s
 which does not scale with the claims table. Here the completed food_ids are reduced to
 distinct keys with a map-side partial aggregate, the listings are anti-joined against
 them (sort-merge or broadcast, as measured sizes allow), and the NULL rules are applied
-with one scalar flag: a global aggregate over the completed claims, computed once as a
+with one scalar flag, a global aggregate over the completed claims computed once as a
 scalar subquery. Expiry dates are ignored.
 """
 
@@ -66,9 +66,16 @@ def available_from_groups(listings: DataFrame, done: DataFrame) -> DataFrame:
 def available_rows(t: Tables) -> DataFrame:
     """Available listing rows with the stored column names.
 
-    The flag is a global aggregate over the completed claims (partial per task, no
-    shuffle by key); the anti join's right side is their distinct non-NULL food_ids.
+    With a precomputed per-food_id claim summary (as the dashboard refresh provides),
+    both the anti join's right side and the flag read it. Otherwise the flag is a
+    global aggregate over the completed claims (partial per task, no shuffle by key)
+    and the right side is their distinct non-NULL food_ids: one shuffle of claims.
     """
+    from .analyses import FOOD_CLAIMS, food_claim_counts
+
+    if t.has_summary(FOOD_CLAIMS):
+        done = food_claim_counts(t).where(F.col("done_rows") > 0).select("food_id")
+        return available_from_groups(t.food_listings, done)
     done = t.claims.where(F.col("status") == F.lit(COMPLETED)).select("food_id")
     done_ids = done.where(F.col("food_id").isNotNull()).distinct()
     return _apply(t.food_listings, done_ids, _null_rule_flag(done))

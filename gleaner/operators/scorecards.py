@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.ordering import ranked
 from ..schemas import COMPLETED
 from ..tables import Tables, as_tables
-from .analyses import listing_quantity_by_food, mean_of
+from .analyses import completed_by_food, food_claim_counts, listing_quantity_by_food, mean_of
 
 Source = "str | Tables"
 
@@ -76,11 +76,7 @@ ORDER BY TotalQuantityDonated DESC NULLS LAST, Name ASC NULLS FIRST
 def provider_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Per provider name: listings, quantity listed and completed claims on them."""
     t = as_tables(spark, source)
-    done_per_food = (
-        t.claims.where(_is_completed() & F.col("food_id").isNotNull())
-        .groupBy("food_id")
-        .agg(F.count("claim_id").alias("done"))
-    )
+    done_per_food = completed_by_food(t).select("food_id", F.col("n").alias("done"))
     per_provider = (
         t.food_listings.where(F.col("provider_id").isNotNull())
         .select("food_id", "provider_id", "quantity")
@@ -169,12 +165,8 @@ def claims_per_location(spark: SparkSession, source: Source) -> DataFrame:
     """Demand per listing location: claims of any status and completed claims, most first."""
     t = as_tables(spark, source)
     per_food = (
-        t.claims.where(F.col("food_id").isNotNull())
-        .groupBy("food_id")
-        .agg(
-            F.count("claim_id").alias("claims"),
-            F.count(F.when(_is_completed(), F.col("claim_id"))).alias("completed"),
-        )
+        food_claim_counts(t).where(F.col("food_id").isNotNull())
+        .select("food_id", F.col("n").alias("claims"), F.col("done").alias("completed"))
     )
     out = (
         per_food.join(t.food_listings.select("food_id", "location"), "food_id")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..operators.analyses import FOOD_CLAIMS, food_claim_counts
 from ..sources.store import write_counted
 from ..tables import Tables, as_tables, table_path
 from .catalog import ANALYSES, run_analysis
@@ -29,9 +30,13 @@ def refresh_dashboard_tables(
     """Write each analysis (with its defaults) to ``<target>/<analysis>.parquet``.
 
     Returns one row per analysis: Position, Analysis and Rows written. The four stored
-    tables are opened once and shared by all thirteen jobs.
+    tables are opened once and shared by all thirteen jobs. Needs the session's
+    checkpoint folder (``spark.checkpoint.dir``).
     """
     t = as_tables(spark, source)
+    # The per-food_id claim summary feeds five of the analyses; checkpointing it (to the
+    # cluster's checkpoint folder) scans and shuffles the claims once for all of them.
+    t = t.with_summaries(**{FOOD_CLAIMS: food_claim_counts(t).checkpoint()})
     done = []
     for a in ANALYSES:
         result = run_analysis(spark, t, a.name)

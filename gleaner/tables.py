@@ -47,6 +47,7 @@ class Tables:
             "claims": claims,
         }
         self._loader = loader
+        self._summaries: dict[str, DataFrame] = {}
         missing = [k for k, v in self._frames.items() if v is None]
         if missing and loader is None:
             raise ValueError(f"no frame and no loader for: {', '.join(missing)}")
@@ -75,13 +76,29 @@ class Tables:
         return self.get("claims")
 
     def replace(self, **frames: DataFrame) -> "Tables":
-        """A copy with some tables swapped for other frames."""
+        """A copy with some tables swapped for other frames (summaries are dropped)."""
         unknown = set(frames) - set(TABLE_NAMES)
         if unknown:
             raise KeyError(", ".join(sorted(unknown)))
         values = {k: frames.get(k, v) for k, v in self._frames.items()}
         return Tables(**values, loader=self._loader)
 
+    def has_summary(self, name: str) -> bool:
+        return name in self._summaries
+
+    def summary(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A derived frame shared by several analyses: the precomputed one, else built."""
+        if name in self._summaries:
+            return self._summaries[name]
+        return build()
+
+    def with_summaries(self, **frames: DataFrame) -> "Tables":
+        """A copy carrying precomputed summaries, e.g. checkpointed aggregates that a
+        batch of analyses reuses instead of scanning the claims again."""
+        out = Tables(**self._frames, loader=self._loader)
+        out._summaries = {**self._summaries, **frames}
+        return out
+
 
 def load_tables(spark: SparkSession, root: str) -> Tables:
     """Open the four stored tables under ``root``; each is read when first used."""

@@ -105,3 +105,18 @@ def test_catalog_runs_every_analysis_with_hint(spark, t):
         run_analysis(spark, t, "no_such_analysis")
     assert rows(run_analysis(spark, t, "provider_contacts", city="O'Fallon")) == [
         ("Acme", "2 Oak Ave", "555-0102")]
+
+
+@pytest.mark.parametrize("listings,claims", [
+    (LISTING_ROWS, CLAIM_ROWS),
+    (LISTING_ROWS, CLAIM_ROWS + [NULL_COMPLETED]),
+    (LISTING_ROWS + [NULL_LISTING], []),
+])
+def test_shared_claim_summary_gives_same_answers(spark, listings, claims):
+    from gleaner.operators.analyses import FOOD_CLAIMS, food_claim_counts
+
+    t = fixture_tables(spark, listings=listings, claims=claims)
+    shared = t.with_summaries(**{FOOD_CLAIMS: food_claim_counts(t).checkpoint()})
+    for fn in (A.available_quantity, A.claims_per_food_name, A.claims_per_meal_type,
+               A.completed_claims_per_provider):
+        assert rows(fn(spark, shared)) == rows(fn(spark, t)), fn.__name__
