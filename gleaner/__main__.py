@@ -4,10 +4,12 @@
     python -m gleaner show TABLES_DIR ANALYSIS [--city CITY] [--rows N]
     python -m gleaner check TABLES_DIR
     python -m gleaner refresh TABLES_DIR TARGET_DIR
+    python -m gleaner load TABLES_DIR UPLOAD_DIR [--stop] [--replace]
 
 ``show`` prints the first rows of a result (a display; the job itself runs distributed).
-Run it with ``spark-submit -m``-style launchers or plain ``python`` with PySpark installed;
-the session takes its master and resources from the usual Spark configuration.
+Run it with ``python -m gleaner`` where PySpark is installed, or submit ``gleaner/__main__.py``
+with ``spark-submit``; the session takes its master and resources from the usual Spark
+configuration.
 """
 
 from __future__ import annotations
@@ -18,6 +20,9 @@ import sys
 from .operators.integrity import integrity_report
 from .plans.catalog import ANALYSES, chart_hint, run_analysis
 from .plans.dashboard import refresh_dashboard_tables
+from .plans.loading import LoadStopped, load_declared_dataset, load_inferred_dataset
+from .schemas import UPLOAD_FILES
+from .sources.store import TableStore
 from .session import build_session
 
 
@@ -35,6 +40,12 @@ def main(argv: list[str] | None = None) -> int:
     refresh = sub.add_parser("refresh", help="write every analysis as a table")
     refresh.add_argument("tables")
     refresh.add_argument("target")
+    load = sub.add_parser("load", help="load the upload files of a folder into the tables")
+    load.add_argument("tables")
+    load.add_argument("uploads", help="folder with providers_data.csv, receivers_data.csv, ...")
+    load.add_argument("--stop", action="store_true", help="stop at the first failing file")
+    load.add_argument("--replace", action="store_true",
+                      help="replace the tables with the files as read, types inferred, unchecked")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -51,6 +62,20 @@ def main(argv: list[str] | None = None) -> int:
         integrity_report(spark, args.tables).orderBy("Table", "Column", "Rule").show(25, truncate=False)
     elif args.command == "refresh":
         refresh_dashboard_tables(spark, args.tables, args.target).orderBy("Position").show(truncate=False)
+    elif args.command == "load":
+        files = {t: f"{args.uploads.rstrip('/')}/{f}" for t, f in UPLOAD_FILES.items()}
+        store = TableStore(spark, args.tables)
+        try:
+            if args.replace:
+                report = load_inferred_dataset(spark, store, files)
+            else:
+                report = load_declared_dataset(
+                    spark, store, files, on_error="stop" if args.stop else "continue")
+        except LoadStopped as stopped:
+            stopped.report.show(truncate=False)
+            print(f"stopped: {stopped}", file=sys.stderr)
+            return 1
+        report.show(truncate=False)
     return 0
 
 

@@ -31,6 +31,24 @@ def distinct_keys(df: DataFrame, column: str, alias: str = "_key") -> DataFrame:
     return df.where(F.col(column).isNotNull()).select(F.col(column).alias(alias)).distinct()
 
 
+def keys_found_in(keys: DataFrame, key: str, big: DataFrame, big_column: str) -> DataFrame:
+    """Distinct values of ``keys[key]`` that occur in ``big[big_column]``.
+
+    Written for a small ``keys`` (an upload batch) and a large ``big`` (a stored table):
+    the large side is the streamed side of a semi join whose build side is the batch's
+    keys, so when the keys measure small Spark broadcasts them and the stored table is
+    only scanned, never shuffled. Otherwise it is a sort-merge semi join, as usual.
+    """
+    candidates = keys.where(F.col(key).isNotNull()).select(F.col(key).alias("_key")).distinct()
+    return (
+        big.where(F.col(big_column).isNotNull())
+        .select(F.col(big_column).alias("_key"))
+        .join(candidates, "_key", "left_semi")
+        .distinct()
+        .select(F.col("_key").alias(key))
+    )
+
+
 def batch_keys(batch: DataFrame, key: str) -> DataFrame:
     """``(key, missing)`` per upload row: the key read as conversion reads it."""
     value, missing = parse_key(F.col(key))
@@ -48,8 +66,7 @@ def key_violations(keys: DataFrame, key: str, stored: DataFrame) -> DataFrame:
     repeated = per_key.where(F.col("row_count") >= 2).select(
         key, "row_count", F.lit("repeated").alias("reason")
     )
-    stored_keys = distinct_keys(stored, key, key)
-    already = per_key.join(stored_keys, key, "left_semi").select(
+    already = per_key.join(keys_found_in(per_key, key, stored, key), key, "left_semi").select(
         key, "row_count", F.lit("stored").alias("reason")
     )
     return null_rows.unionByName(repeated).unionByName(already)
@@ -93,12 +110,21 @@ def claim_key_check(spark: SparkSession, source: str) -> DataFrame:
     return _key_check_query(spark, source, CLAIMS)
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+def orphans(
+    child: DataFrame, column: str, parent: DataFrame, parent_column: str,
+    small_child: bool = False,
+) -> DataFrame:
     """Rows of ``child`` whose non-NULL ``column`` equals no ``parent_column`` value.
 
-    All child columns are returned unchanged; repeated rows stay repeated.
+    All child columns are returned unchanged; repeated rows stay repeated. With
+    ``small_child`` (an upload batch checked against a stored table) the parent keys are
+    first narrowed to those the child uses, see :func:`keys_found_in`.
     """
-    parent_keys = distinct_keys(parent, parent_column)
+    if small_child:
+        parent_keys = keys_found_in(child, column, parent, parent_column).select(
+            F.col(column).alias("_key"))
+    else:
+        parent_keys = distinct_keys(parent, parent_column)
     return (
         child.where(F.col(column).isNotNull())
         .join(parent_keys, F.col(column) == F.col("_key"), "left_anti")

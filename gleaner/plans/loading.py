@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.conform import UnknownColumns, conform
-from ..operators.integrity import distinct_keys, orphans
+from ..operators.integrity import keys_found_in, orphans
 from ..schemas import MANIFEST, SPECS, TableSpec
 from ..sources.csv import infer_types, null_missing, read_csv
 from ..sources.store import TableStore, path_exists
@@ -98,7 +98,8 @@ def key_and_reference_problems(
     """
     key = spec.key
     per_key = batch.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    stored = distinct_keys(store.read(spec.name), key, key).withColumn("_stored", F.lit(True))
+    stored = keys_found_in(per_key, key, store.read(spec.name), key).withColumn(
+        "_stored", F.lit(True))
 
     def check(name: str, count) -> "F.Column":
         return F.struct(F.lit(name).alias("check"), count.cast("bigint").alias("n"))
@@ -110,7 +111,7 @@ def key_and_reference_problems(
     ).alias("c")).select(F.inline("c"))
     for ref in spec.references:
         bad = orphans(batch.select(ref.column), ref.column, store.read(ref.parent),
-                      ref.parent_column)
+                      ref.parent_column, small_child=True)
         counts = counts.unionByName(
             bad.agg(F.array(check(ref.column, F.count(F.lit(1)))).alias("c")).select(F.inline("c")))
     n = {r["check"]: r["n"] for r in counts.collect()}

@@ -65,3 +65,16 @@ def test_claims_are_aggregated_before_the_join(spark, root):
     nearest_join = max(text.rfind("SortMergeJoin", 0, scan), text.rfind("BroadcastHashJoin", 0, scan))
     nearest_agg = text.rfind("HashAggregate", 0, scan)
     assert nearest_join >= 0 and nearest_agg > nearest_join
+
+
+def test_batch_key_check_does_not_shuffle_the_stored_table(spark, root):
+    text = plan(I.claim_key_check(spark, root))
+    stored_scan = "FileScan parquet [claim_id#"
+    # the stored claims (a bigint column, read with an IsNotNull filter) feed a
+    # broadcast semi join directly, with no exchange in between
+    lines = text.splitlines()
+    idx = [i for i, line in enumerate(lines) if stored_scan in line and "isnotnull(claim_id" in line]
+    assert idx
+    above = lines[idx[0] - 1]
+    assert "Exchange" not in above
+    assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in lines[:idx[0]])
