@@ -72,6 +72,37 @@ def key_violations(keys: DataFrame, key: str, stored: DataFrame) -> DataFrame:
     return null_rows.unionByName(repeated).unionByName(already)
 
 
+def check_primary_key(
+    df: DataFrame, keys: "str | list[str]", existing: DataFrame | None = None
+) -> DataFrame:
+    """Violations of a (possibly composite) key in a typed frame.
+
+    Output ``(key columns..., row_count, reason)``: one ``'null'`` row (key columns NULL)
+    counting rows with any NULL key column, when there are any; one ``'repeated'`` row
+    per complete key on two or more rows; and, with ``existing``, one ``'stored'`` row
+    per key of ``df`` that ``existing`` already holds. One grouped aggregate, plus a
+    semi join whose build side is ``df``'s keys.
+    """
+    cols = [keys] if isinstance(keys, str) else list(keys)
+    complete = F.lit(True)
+    for c in cols:
+        complete = complete & F.col(c).isNotNull()
+    per_key = df.where(complete).groupBy(*cols).agg(F.count(F.lit(1)).alias("row_count"))
+    null_rows = df.agg(F.count_if(~complete).alias("row_count")).where(
+        F.col("row_count") > 0
+    ).select(*[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in cols],
+             "row_count", F.lit("null").alias("reason"))
+    out = null_rows.unionByName(
+        per_key.where(F.col("row_count") >= 2).select(*cols, "row_count",
+                                                      F.lit("repeated").alias("reason")))
+    if existing is not None:
+        stored = existing.select(*cols).join(per_key.select(*cols), cols, "left_semi").distinct()
+        out = out.unionByName(
+            per_key.join(stored, cols, "left_semi").select(*cols, "row_count",
+                                                          F.lit("stored").alias("reason")))
+    return out
+
+
 def key_check(batch: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
     """Keys of an upload ``batch`` (text) that are NULL, repeated, or already in ``stored``.
 
