@@ -7,9 +7,9 @@
     python -m gleaner load TABLES_DIR UPLOAD_DIR [--stop] [--replace]
 
 ``show`` prints the first rows of a result (a display; the job itself runs distributed).
-Run it with ``python -m gleaner`` where PySpark is installed, or submit ``gleaner/__main__.py``
-with ``spark-submit``; the session takes its master and resources from the usual Spark
-configuration.
+Run it with ``python -m gleaner`` where PySpark is installed; the session takes its
+master and resources from the usual Spark configuration (``spark-defaults.conf``,
+``PYSPARK_SUBMIT_ARGS``).
 """
 
 from __future__ import annotations

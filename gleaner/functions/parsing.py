@@ -23,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Field values read as "no value": the default missing-value markers of the pandas CSV
-# reader, which the original loaders used unchanged.
+# reader, which upload files are produced and read with.
 MISSING_TOKENS: tuple[str, ...] = (
     "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
