@@ -37,6 +37,27 @@ def build_session(
     return builder.getOrCreate()
 
 
+# Target bytes per shuffle partition and per input split on a large cluster.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sized_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Settings sized for a job that reads about ``input_bytes`` on ``total_cores`` cores.
+
+    Shuffle partitions start at one per :data:`PARTITION_BYTES` of input (at least two
+    per core), so the largest shuffles (claims, by listing or recipient) stay near that
+    size per task and spill little; adaptive execution then coalesces the small
+    shuffles of aggregated rows. Input splits get the same target size.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * PARTITION_BYTES),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 

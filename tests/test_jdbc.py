@@ -26,3 +26,12 @@ def test_partition_options():
 
 def test_modes():
     assert MODES["replace"] == "overwrite" and MODES["append"] == "append"
+
+
+def test_sized_conf():
+    from gleaner.session import PARTITION_BYTES, sized_conf
+
+    small = sized_conf(10 * 1024 * 1024, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = sized_conf(100 * 1024 ** 4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // PARTITION_BYTES
