@@ -9,6 +9,8 @@ Rows written are counted in the same pass as the write.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -25,23 +27,26 @@ REFRESH_SCHEMA = T.StructType([
 
 
 def refresh_dashboard_tables(
-    spark: SparkSession, source: "str | Tables", target: str
+    spark: SparkSession, source: "str | Tables", target: str, parallel: int = 4
 ) -> DataFrame:
     """Write each analysis (with its defaults) to ``<target>/<analysis>.parquet``.
 
     Returns one row per analysis: Position, Analysis and Rows written. The four stored
-    tables are opened once and shared by all thirteen jobs. Needs the session's
-    checkpoint folder (``spark.checkpoint.dir``).
+    tables are opened once and shared by all thirteen jobs, and up to ``parallel`` of
+    them run at the same time so small analyses do not leave the cluster idle. Needs
+    the session's checkpoint folder (``spark.checkpoint.dir``).
     """
     t = as_tables(spark, source)
     # The per-food_id claim summary feeds five of the analyses; checkpointing it (to the
     # cluster's checkpoint folder) scans and shuffles the claims once for all of them.
     t = t.with_summaries(**{FOOD_CLAIMS: food_claim_counts(t).checkpoint()})
-    done = []
-    for a in ANALYSES:
+
+    def write(a) -> tuple[int, str, int]:
         result = run_analysis(spark, t, a.name)
-        rows = write_counted(result, table_path(target, a.name), "overwrite")
-        done.append((a.position, a.name, rows))
+        return a.position, a.name, write_counted(result, table_path(target, a.name), "overwrite")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        done = list(pool.map(write, ANALYSES))
     return spark.createDataFrame(done, REFRESH_SCHEMA)
 
 

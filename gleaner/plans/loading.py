@@ -21,6 +21,7 @@ rerun rejects a batch already stored because its keys are, so reruns are safe.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -151,7 +152,7 @@ def append_checked(store: TableStore, spec: TableSpec, batch: DataFrame) -> int:
 
 def _stage_conformed(store: TableStore, spec: TableSpec, text: DataFrame):
     conformed = conform(text, spec)
-    obs = Observation(f"conform-{spec.name}")
+    obs = Observation(f"conform-{spec.name}-{uuid.uuid4().hex}")
     observed = conformed.observe(
         obs,
         F.count_if(F.size("errors") > 0).alias("bad_rows"),

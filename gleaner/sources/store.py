@@ -41,8 +41,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_counted(df: DataFrame, path: str, mode: str) -> int:
-    """Write ``df`` as Parquet and return the number of rows written, in the same pass."""
-    obs = Observation("written")
+    """Write ``df`` as Parquet and return the number of rows written, in the same pass.
+
+    Observed metrics are matched by name, so each write gets its own name and
+    concurrent writes from several threads cannot swap counts.
+    """
+    obs = Observation(f"written-{uuid.uuid4().hex}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
     return int(obs.get["rows"])
 
