@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from ..functions.ordering import ranked
 from ..schemas import COMPLETED
 from ..tables import Tables, as_tables
-from .analyses import completed_by_food, food_claim_counts, listing_quantity_by_food, mean_of
+from .analyses import (
+    FOOD_CLAIMS,
+    completed_by_food,
+    food_claim_counts,
+    listing_quantity_by_food,
+    mean_of,
+)
 
 Source = "str | Tables"
 
@@ -164,10 +170,20 @@ ORDER BY NumberOfClaims DESC NULLS LAST, Location ASC NULLS FIRST
 def claims_per_location(spark: SparkSession, source: Source) -> DataFrame:
     """Demand per listing location: claims of any status and completed claims, most first."""
     t = as_tables(spark, source)
-    per_food = (
-        food_claim_counts(t).where(F.col("food_id").isNotNull())
-        .select("food_id", F.col("n").alias("claims"), F.col("done").alias("completed"))
-    )
+    if t.has_summary(FOOD_CLAIMS):
+        per_food = (
+            food_claim_counts(t).where(F.col("food_id").isNotNull())
+            .select("food_id", F.col("n").alias("claims"), F.col("done").alias("completed"))
+        )
+    else:
+        per_food = (
+            t.claims.where(F.col("food_id").isNotNull())
+            .groupBy("food_id")
+            .agg(
+                F.count("claim_id").alias("claims"),
+                F.count(F.when(_is_completed(), F.col("claim_id"))).alias("completed"),
+            )
+        )
     out = (
         per_food.join(t.food_listings.select("food_id", "location"), "food_id")
         .groupBy(F.col("location").alias("Location"))
