@@ -10,6 +10,9 @@ No watermark is set: late rows, however old their timestamp, count like any othe
 nothing is dropped by time. State is bounded by the number of groups (names, types,
 statuses, or completed food_ids), not by the number of claims.
 
+The available quantity is maintained incrementally instead (see
+:func:`stream_available_quantity`): only first completions of a listing flow through.
+
 Each trigger writes the complete current result with ``foreachBatch``, replacing the
 previous result table. Replaying a micro-batch after a restart rewrites the same
 content, so the published result is exactly the aggregate of the rows read once each.
@@ -24,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.analyses import status_shares
-from ..operators.availability import available_from_groups, completed_food_groups
 from ..schemas import CLAIMS, COMPLETED
+from ..sources.store import path_exists
 
 
 def read_claims_stream(
@@ -75,21 +78,77 @@ def stream_claim_status_share(
 def stream_available_quantity(
     claims: DataFrame, listings: DataFrame, result: str, checkpoint: str,
     available_now: bool = True, processing_time: str | None = None,
+    deltas: str | None = None,
 ) -> StreamingQuery:
     """Total available quantity against static ``listings`` as completions arrive.
 
-    The state is the completed claims grouped by food_id (NULL one group); each trigger
-    applies the NOT IN rules of :mod:`gleaner.operators.availability` to it. A
-    completion can only lower the total.
+    Incremental: a stateful de-duplication emits each completed food_id (NULL included)
+    only the first time it is seen, so a trigger handles only new completions. Each
+    trigger scans the listings for the rows those ids remove and writes a one-row delta
+    under ``deltas/epoch=<id>`` (rewritten identically if the trigger is replayed); the
+    published total is the listings' base total minus all deltas, with the NOT IN
+    rules of :mod:`gleaner.operators.availability`. State grows with distinct completed
+    food_ids; nothing is re-emitted. A completion can only lower the total.
     """
-    state = completed_food_groups(claims)
+    spark = claims.sparkSession
+    deltas = deltas or f"{checkpoint}/available-deltas"
+    keyed = F.col("food_id").isNotNull()
+    base = listings.agg(
+        F.coalesce(F.sum(F.when(keyed, F.col("quantity"))), F.lit(0)).cast("bigint").alias("q"),
+        F.count(F.when(keyed, F.col("quantity"))).alias("n"),
+        F.coalesce(F.sum(F.when(~keyed, F.col("quantity"))), F.lit(0)).cast("bigint").alias("null_q"),
+        F.count(F.when(~keyed, F.col("quantity"))).alias("null_n"),
+    ).first()
+    first_completions = (
+        claims.where(F.col("status") == F.lit(COMPLETED)).select("food_id")
+        .dropDuplicates(["food_id"])
+    )
 
-    def finish(done: DataFrame) -> DataFrame:
-        rows = available_from_groups(listings, done)
-        return rows.agg(F.sum("quantity").cast("bigint").alias("TotalAvailableQuantity"))
+    def publish(total) -> None:
+        spark.createDataFrame([(total,)], "TotalAvailableQuantity bigint") \
+            .write.mode("overwrite").parquet(result)
 
-    return _publish(state, finish, result, checkpoint, "available_quantity",
-                    available_now, processing_time)
+    if not path_exists(spark, result):
+        # before any claim arrives every listing is available
+        n = base["n"] + base["null_n"]
+        publish(base["q"] + base["null_q"] if n else None)
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        ids = batch.agg(F.count(F.lit(1)).alias("new"),
+                        F.count_if(F.col("food_id").isNull()).alias("unkeyed")).first()
+        removed = listings.join(batch.where(keyed), "food_id", "left_semi").agg(
+            F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("q"),
+            F.count("quantity").alias("n"),
+        ).first()
+        delta = spark.createDataFrame(
+            [(int(ids["new"]), int(ids["unkeyed"]), int(removed["q"]), int(removed["n"]))],
+            "new bigint, unkeyed bigint, q bigint, n bigint",
+        )
+        delta.write.mode("overwrite").parquet(f"{deltas}/epoch={epoch_id}")
+        seen = spark.read.parquet(deltas).agg(
+            F.sum("new").alias("new"), F.sum("unkeyed").alias("unkeyed"),
+            F.sum("q").alias("q"), F.sum("n").alias("n"),
+        ).first()
+        if seen["unkeyed"]:
+            total = None
+        elif not seen["new"]:
+            q, n = base["q"] + base["null_q"], base["n"] + base["null_n"]
+            total = q if n else None
+        else:
+            q, n = base["q"] - seen["q"], base["n"] - seen["n"]
+            total = q if n else None
+        publish(total)
+
+    trigger = {"availableNow": True} if available_now else {
+        "processingTime": processing_time or "1 minute"}
+    return (
+        first_completions.writeStream.outputMode("append")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .queryName("available_quantity")
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def _identity(df: DataFrame) -> DataFrame:

@@ -71,3 +71,27 @@ def test_running_available_quantity(spark, data_dir, scratch):
     q.awaitTermination()
     got = running.read_result(spark, f"{work}/result").collect()
     assert [tuple(r) for r in got] == [tuple(r) for r in A.available_quantity(spark, root).collect()]
+
+
+def test_running_available_quantity_null_rules(spark, scratch):
+    from gleaner.operators.analyses import available_quantity
+
+    from .fixture import CLAIM_ROWS, LISTING_ROWS, fixture_tables
+
+    null_completed = (108, None, 1, "Completed", None)
+    null_listing = (None, "Stew", 100, None, 1, "Restaurant", "Austin", "Vegan", "Dinner")
+    for listings, claims in [
+        (LISTING_ROWS, CLAIM_ROWS),
+        (LISTING_ROWS, CLAIM_ROWS + [null_completed]),
+        (LISTING_ROWS + [null_listing], CLAIM_ROWS),
+        (LISTING_ROWS + [null_listing], [c for c in CLAIM_ROWS if c[3] != "Completed"]),
+    ]:
+        t = fixture_tables(spark, listings=listings, claims=claims)
+        work = os.path.join(scratch, f"nullrules-{uuid.uuid4().hex}")
+        t.claims.repartition(3).write.parquet(f"{work}/incoming")
+        q = running.stream_available_quantity(
+            running.read_claims_stream(spark, f"{work}/incoming", 1), t.food_listings,
+            f"{work}/result", f"{work}/ckpt")
+        q.awaitTermination()
+        got = running.read_result(spark, f"{work}/result").first()[0]
+        assert got == available_quantity(spark, t).first()[0]
