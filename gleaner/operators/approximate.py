@@ -4,8 +4,8 @@ These answer "who and what dominates demand" in one pass over the claims, withou
 shuffle on the grouping key. Each task builds a frequent-items sketch (Spark's
 ``approx_top_k``, a mergeable Misra-Gries style summary) over its rows; sketches of
 bounded size are merged into one. The error of every estimate is at most
-``3.5 / map_size`` of the rows counted, where the map size is the smallest power of two
-holding the tracked items, and every item above that share is kept. The dimension join
+``3.5 / map_size`` of the rows counted, where the sketch's map size is a power of two no
+smaller than the number of tracked items, and every item above that share is kept. The dimension join
 that attaches names is an ordinary equi-join: broadcast when the dimension measures
 small, so the claims are never shuffled, and sort-merge otherwise.
 
