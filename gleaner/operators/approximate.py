@@ -34,20 +34,28 @@ STATUS_SKETCH = (200, 10_000)
 
 
 def top_items(rows: DataFrame, label: str, size: tuple[int, int]) -> DataFrame:
-    """``(item, count, total)`` for the heavy values of ``label``, NULL counted exactly."""
+    """``(item, count, total)`` for the heavy values of ``label``, NULL counted exactly.
+
+    One aggregate produces the sketch, the exact NULL count and the total; the NULL
+    entry is appended to the sketch's items in the same row, so the rows are read once.
+    """
     k, tracked = size
+    item_type = rows.schema[label].dataType
     summary = rows.agg(
         F.call_function("approx_top_k", F.col(label), F.lit(k), F.lit(tracked)).alias("top"),
         F.count_if(F.col(label).isNull()).alias("nulls"),
         F.count(F.lit(1)).alias("total"),
     )
-    items = summary.select(F.inline("top"), "total").where(F.col("item").isNotNull())
-    nulls = summary.where(F.col("nulls") > 0).select(
-        F.lit(None).cast(rows.schema[label].dataType).alias("item"),
-        F.col("nulls").alias("count"),
-        "total",
-    )
-    return items.unionByName(nulls)
+    entry = "struct<item: %s, count: bigint>" % item_type.simpleString()
+    keyed = F.filter(F.col("top"), lambda e: e["item"].isNotNull())
+    keyed = F.transform(keyed, lambda e: F.struct(
+        e["item"].cast(item_type).alias("item"), e["count"].cast("bigint").alias("count")))
+    null_entry = F.when(
+        F.col("nulls") > 0,
+        F.array(F.struct(F.lit(None).cast(item_type).alias("item"),
+                         F.col("nulls").cast("bigint").alias("count"))),
+    ).otherwise(F.array().cast(f"array<{entry}>"))
+    return summary.select(F.inline(F.concat(keyed, null_entry)), "total")
 
 
 def approx_claims_per_food_name(spark: SparkSession, source: "str | Tables") -> DataFrame:
