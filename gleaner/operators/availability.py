@@ -31,15 +31,6 @@ _ALL_KEYED = 1  # listings with a present food_id on no completed claim qualify
 _SOME_UNKEYED = 2  # a completed claim lacks a food_id: nothing qualifies
 
 
-def completed_food_groups(claims: DataFrame) -> DataFrame:
-    """Completed claims grouped by food_id (NULL is one group), with row counts."""
-    return (
-        claims.where(F.col("status") == F.lit(COMPLETED))
-        .groupBy("food_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-
-
 def _null_rule_flag(done: DataFrame) -> "F.Column":
     """Scalar flag of the NOT IN rules from completed claims, or their food_id groups."""
     return done.select(

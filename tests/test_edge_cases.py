@@ -120,3 +120,12 @@ def test_shared_claim_summary_gives_same_answers(spark, listings, claims):
     for fn in (A.available_quantity, A.claims_per_food_name, A.claims_per_meal_type,
                A.completed_claims_per_provider):
         assert rows(fn(spark, shared)) == rows(fn(spark, t)), fn.__name__
+
+
+def test_catalog_frame(spark):
+    from gleaner.plans.catalog import analysis_catalog
+
+    rows = analysis_catalog(spark).collect()
+    assert [r["Position"] for r in rows] == list(range(1, 14))
+    assert rows[8]["Analysis"] == "completed_claims_per_provider" and rows[8]["Chart"] == "bar"
+    assert rows[0]["Chart"] is None
