@@ -3,7 +3,9 @@
 A claim id recurs in a later row when its status changes, so the claims table is a log
 of states. :func:`latest_claim_status` reduces it to one row per claim id with a plain
 grouped maximum, which Spark aggregates partially on each task before the shuffle, so a
-claim id repeated on many rows costs one partial row per task. :func:`daily_claims`
+claim id repeated on many rows costs one partial row per task. (The maximum is over a
+struct, so Spark runs it as a sort-based aggregate: spill-safe, and unlike a window
+ranking it never gathers one hot claim id into a single task.) :func:`daily_claims`
 counts claims and completions per calendar day of their timestamp; late rows simply
 land on their own day.
 """
