@@ -163,6 +163,22 @@ def orphans(
     )
 
 
+def orphan_count(
+    child: DataFrame, column: str, parent: DataFrame, parent_column: str,
+    small_child: bool = False,
+) -> DataFrame:
+    """One row ``n``: how many ``child`` rows :func:`orphans` would return.
+
+    The child is first counted per reference value (a map-side partial aggregate), so
+    a reference held by a third of the rows is one partial row per task, and only the
+    distinct values meet the parent keys in the anti join.
+    """
+    per_value = child.where(F.col(column).isNotNull()).groupBy(column).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    missing = orphans(per_value, column, parent, parent_column, small_child=small_child)
+    return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("n"))
+
+
 def listing_provider_orphans(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Listings whose provider_id refers to no provider."""
     t = as_tables(spark, source)
@@ -213,10 +229,9 @@ def _repeated_key_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
 def _orphan_rows(t: Tables, spec: TableSpec) -> list[DataFrame]:
     out = []
     for ref in spec.references:
-        bad = orphans(t.get(spec.name).select(ref.column), ref.column,
-                      t.get(ref.parent), ref.parent_column)
-        out.append(bad.agg(F.array(_check_row(spec.name, ref.column, "orphan", F.count(F.lit(1))))
-                           .alias("c")).select(F.inline("c")))
+        n = orphan_count(t.get(spec.name), ref.column, t.get(ref.parent), ref.parent_column)
+        out.append(n.select(F.inline(F.array(_check_row(spec.name, ref.column, "orphan",
+                                                        F.col("n"))))))
     return out
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.conform import UnknownColumns, conform
-from ..operators.integrity import keys_found_in, orphans
+from ..operators.integrity import keys_found_in, orphan_count
 from ..schemas import MANIFEST, SPECS, TableSpec
 from ..sources.csv import infer_types, null_missing, read_csv
 from ..sources.store import TableStore, path_exists
@@ -111,10 +111,9 @@ def key_and_reference_problems(
         check("stored", F.count_if(F.col("_stored").isNotNull())),
     ).alias("c")).select(F.inline("c"))
     for ref in spec.references:
-        bad = orphans(batch.select(ref.column), ref.column, store.read(ref.parent),
-                      ref.parent_column, small_child=True)
-        counts = counts.unionByName(
-            bad.agg(F.array(check(ref.column, F.count(F.lit(1)))).alias("c")).select(F.inline("c")))
+        bad = orphan_count(batch, ref.column, store.read(ref.parent), ref.parent_column,
+                           small_child=True)
+        counts = counts.unionByName(bad.select(F.inline(F.array(check(ref.column, F.col("n"))))))
     n = {r["check"]: r["n"] for r in counts.collect()}
 
     problems = []

@@ -39,3 +39,15 @@ def test_orders_without_lineitems(spark, data_dir):
     small = orphans(orders, "o_orderkey", li, "l_orderkey", small_child=True)
     assert sorted(r[0] for r in small.select("o_orderkey").collect()) == sorted(
         r[0] for r in got.select("o_orderkey").collect())
+
+
+def test_orphan_count_matches_rows(spark, data_dir):
+    from gleaner.operators.integrity import orphan_count
+    from gleaner.tables import load_tables
+
+    t = load_tables(spark, os.path.join(data_dir, "odd"))
+    for child, col, parent, pcol in [(t.claims, "receiver_id", t.receivers, "receiver_id"),
+                                     (t.food_listings, "provider_id", t.providers, "provider_id")]:
+        expected = orphans(child, col, parent, pcol).count()
+        assert orphan_count(child, col, parent, pcol).first()["n"] == expected
+        assert orphan_count(child, col, parent, pcol, small_child=True).first()["n"] == expected
