@@ -78,3 +78,13 @@ def test_batch_key_check_does_not_shuffle_the_stored_table(spark, root):
     above = lines[idx[0] - 1]
     assert "Exchange" not in above
     assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in lines[:idx[0]])
+
+
+def test_orphan_rows_stream_the_child_without_a_shuffle(spark, root):
+    text = plan(I.claim_receiver_orphans(spark, root))
+    lines = text.splitlines()
+    scans = [i for i, line in enumerate(lines) if "claims.parquet" in line
+             and "ReadSchema: struct<claim_id" in line]
+    assert scans, text
+    assert "Exchange" not in lines[scans[0] - 1] and "Exchange" not in lines[scans[0] - 2]
+    assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in lines)
