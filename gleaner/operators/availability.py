@@ -114,3 +114,41 @@ def available_listings_in_cities(
     """Available listings at any of ``cities``; all available listings when it is empty."""
     rows = available_rows(as_tables(spark, source))
     return listing_view(in_cities(rows, cities))
+
+
+EXPIRING_AVAILABLE_LISTINGS_SQL = """
+WITH as_of AS (SELECT CAST(MAX(timestamp) AS DATE) AS d FROM claims)
+SELECT food_id AS Food_ID, food_name AS Food_Name, quantity AS Quantity,
+       expiry_date AS Expiry_Date, provider_id AS Provider_ID,
+       provider_type AS Provider_Type, location AS Location,
+       food_type AS Food_Type, meal_type AS Meal_Type,
+       CAST(date_diff('day', as_of.d, expiry_date) AS INTEGER) AS DaysLeft
+FROM food_listings, as_of
+WHERE food_id NOT IN (SELECT food_id FROM claims WHERE status = 'Completed')
+  AND expiry_date >= as_of.d AND expiry_date <= as_of.d + INTERVAL 7 DAY
+ORDER BY Expiry_Date ASC, Food_ID ASC NULLS FIRST
+"""
+
+
+def expiring_available_listings(
+    spark: SparkSession, source: "str | Tables", days: int = 7, as_of=None
+) -> DataFrame:
+    """Available listings whose expiry date falls within ``days`` days from ``as_of``.
+
+    This is the pickup list: food nobody has collected yet that will soon be wasted.
+    ``as_of`` defaults to the day of the latest claim, so the list follows the data
+    rather than the clock; it is computed once as a scalar subquery. Rows come soonest
+    first (ties by listing id) with ``DaysLeft``, the days from ``as_of`` to expiry.
+    Listings without an expiry date are not included.
+    """
+    t = as_tables(spark, source)
+    if as_of is None:
+        day = t.claims.agg(F.max(F.to_date("timestamp"))).scalar()
+    else:
+        day = F.lit(as_of).cast("date")
+    rows = available_rows(t).where(
+        (F.col("expiry_date") >= day) & (F.col("expiry_date") <= F.date_add(day, days))
+    )
+    out = listing_view(rows).withColumn(
+        "DaysLeft", F.datediff(F.col("Expiry_Date"), day).cast("int"))
+    return out.orderBy(F.col("Expiry_Date").asc(), F.col("Food_ID").asc_nulls_first())
