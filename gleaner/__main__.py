@@ -20,8 +20,12 @@ import sys
 from .operators.integrity import integrity_report
 from .plans.catalog import ANALYSES, chart_hint, run_analysis
 from .plans.dashboard import refresh_dashboard_tables
-from .plans.loading import LoadStopped, load_declared_dataset, load_inferred_dataset
-from .schemas import UPLOAD_FILES
+from .plans.loading import (
+    LoadStopped,
+    load_declared_dataset,
+    load_inferred_dataset,
+    upload_paths,
+)
 from .sources.store import TableStore
 from .session import build_session
 
@@ -63,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "refresh":
         refresh_dashboard_tables(spark, args.tables, args.target).orderBy("Position").show(truncate=False)
     elif args.command == "load":
-        files = {t: f"{args.uploads.rstrip('/')}/{f}" for t, f in UPLOAD_FILES.items()}
+        files = upload_paths(args.uploads)
         store = TableStore(spark, args.tables)
         try:
             if args.replace:

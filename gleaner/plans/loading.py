@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from ..operators.conform import UnknownColumns, conform
 from ..operators.integrity import keys_found_in, orphan_count
-from ..schemas import MANIFEST, SPECS, TableSpec
+from ..schemas import MANIFEST, SPECS, UPLOAD_FILES, TableSpec
 from ..sources.csv import infer_types, null_missing, read_csv
 from ..sources.store import TableStore, path_exists
 
@@ -186,6 +186,11 @@ def load_batch(
     return Outcome(spec.name, LOADED, rows)
 
 
+def upload_paths(folder: str, files: Mapping[str, str] = UPLOAD_FILES) -> dict[str, str]:
+    """The upload file path of each table in ``folder`` (``providers_data.csv`` and so on)."""
+    return {table: f"{folder.rstrip('/')}/{name}" for table, name in files.items()}
+
+
 def create_tables(store: TableStore, specs=MANIFEST) -> list[str]:
     """Create each declared table that does not exist yet; existing data stays."""
     return [s.name for s in specs if store.create(s)]
