@@ -71,3 +71,55 @@ def daily_claims(spark: SparkSession, source: "str | Tables") -> DataFrame:
             "CompletedClaims"),
     )
     return out.orderBy(F.col("Day").asc_nulls_first())
+
+
+# Canonical claim statuses by their trimmed, lower-cased spelling.
+STATUS_SPELLINGS: dict[str, str] = {
+    "completed": "Completed",
+    "pending": "Pending",
+    "cancelled": "Cancelled",
+    "canceled": "Cancelled",
+}
+
+NORMALIZED_STATUS_SHARE_SQL = """
+WITH c AS (
+  SELECT status,
+         CASE lower(trim(status))
+           WHEN 'completed' THEN 'Completed' WHEN 'pending' THEN 'Pending'
+           WHEN 'cancelled' THEN 'Cancelled' WHEN 'canceled' THEN 'Cancelled'
+           ELSE trim(status) END AS canonical
+  FROM claims
+)
+SELECT canonical AS "Status",
+       CAST(COUNT(*) AS DOUBLE) * 100.0 / (SELECT COUNT(*) FROM claims) AS Percentage,
+       COUNT(DISTINCT status) AS Variants
+FROM c
+GROUP BY canonical
+"""
+
+
+def normalized_status(status: "F.Column") -> "F.Column":
+    """The canonical status: known spellings by their trimmed lower-case form, others
+    trimmed; NULL stays NULL."""
+    key = F.lower(F.trim(status))
+    out = F.trim(status)
+    for spelling, canonical in reversed(list(STATUS_SPELLINGS.items())):
+        out = F.when(key == F.lit(spelling), F.lit(canonical)).otherwise(out)
+    return out
+
+
+def normalized_status_share(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """Each status's share of all claims after merging spelling variants, in percent.
+
+    'completed', ' Completed' and 'COMPLETED' count as Completed, 'Canceled' as
+    Cancelled; ``Variants`` is how many raw spellings were merged into the status (NULL
+    status is its own group with 0 variants). Shows how far the exact shares understate
+    each outcome. The raw statuses are grouped first (a handful of rows), then merged.
+    """
+    claims = as_tables(spark, source).claims
+    raw = claims.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
+    merged = raw.groupBy(normalized_status(F.col("status")).alias("Status")).agg(
+        F.sum("n").alias("n"), F.count("status").alias("Variants"))
+    total = merged.select(F.sum("n")).scalar()
+    return merged.select(
+        "Status", (F.col("n") * F.lit(100.0) / total).alias("Percentage"), "Variants")
