@@ -185,3 +185,11 @@ def test_csv_round_trip_keeps_text(spark, scratch):
         ("1", "Acme", "Grocery", 'Unit 4, "Old Mill"\nBack door', "O'Fallon", "0123"),
         ("2", " Padded ", None, None, "Zürich", None),
     ]
+
+
+def test_upload_paths():
+    from gleaner.plans.loading import upload_paths
+
+    paths = upload_paths("/uploads/day/")
+    assert paths["claims"] == "/uploads/day/claims_data.csv"
+    assert list(paths) == ["providers", "receivers", "food_listings", "claims"]
