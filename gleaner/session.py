@@ -2,11 +2,14 @@
 
 Jobs that must write intermediate data (staged upload batches, streaming checkpoints,
 copies) put it under the cluster's shared checkpoint folder, ``spark.checkpoint.dir``,
-read from the running session. Nothing here falls back to a machine-local folder.
+read from the running session. Only a session that runs in a single local process may do
+without that setting; it then gets a temporary folder of its own.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,11 +64,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Read from the running session: the context's checkpoint folder (set from that
-    setting at start-up, or later with ``setCheckpointDir``), else the setting itself.
+    setting at start-up, or later with ``setCheckpointDir``), else the setting itself. If
+    neither is set, a local session gets a temporary folder and a cluster an error.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gleaner-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
