@@ -108,19 +108,21 @@ def map_texts(
     body: Callable[[list[str | None]], list],
 ) -> DataFrame:
     """The columns ``keep`` of ``docs`` and those of the DDL schema ``new``, which ``body``
-    computes from a list of texts, as one array or list per new column."""
-    source = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").alias("text"))
+    computes from a list of texts, as one array or list per new column. A new column takes
+    the place of a kept one of its name."""
+    source = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept"), F.col(f"`{text}`").alias("text"))
     added = StructType.fromDDL(new)
-    schema = StructType([*source.schema.fields[:-1], *added.fields])
+    schema = StructType([source.schema["kept"], *added.fields])
     types = [to_arrow_type(f.dataType) for f in added.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = body(batch.column(batch.num_columns - 1).to_pylist())
+            columns = body(batch.column(1).to_pylist())
             arrays = [pa.array(c, type=t) for c, t in zip(columns, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *arrays], names=schema.names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=schema.names)
 
-    return source.mapInArrow(run, schema)
+    old = [F.col(f"kept.`{c}`") for c in keep if c not in added.names]
+    return source.mapInArrow(run, schema).select(*old, *added.names)
 
 
 def summed(docs: DataFrame, text: str, new: str, body: Callable[[Iterator[list[str | None]]], list]) -> DataFrame:
