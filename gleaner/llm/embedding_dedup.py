@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.llm.small_world import BATCH, SmallWorld
-from gleaner.llm.tables import components, runs, stored
+from gleaner.llm.tables import components, runs, smallest_linked, stored
 
 THRESHOLD = 0.93
 SHARD = 4096
@@ -101,19 +101,6 @@ def near_pairs(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, thresh
         beam *= 2
 
 
-def _smallest_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes the smallest node it is connected with."""
-    low = np.arange(count)
-    while True:
-        new = low.copy()
-        np.minimum.at(new, a, low[b])
-        np.minimum.at(new, b, low[a])
-        new = new[new]
-        if (new == low).all():
-            return low
-        low = new
-
-
 def _search(threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, _PAIR_KEY):
@@ -139,7 +126,7 @@ def _search(threshold: float):
             order = np.argsort(names, kind="stable")
             place = np.empty(len(names), dtype=np.int64)
             place[order] = np.arange(len(names))
-            low = names[order][_smallest_linked(len(names), place[query], place[node])][place]
+            low = names[order][smallest_linked(len(names), place[query], place[node])][place]
             has = np.flatnonzero(linked)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names[has]), pa.array(linked[has].astype(np.int64)), pa.array(low[has])], names=["head", "linked", "low"]

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.llm import text_arrays
-from gleaner.llm.tables import components, map_texts, runs, stored
+from gleaner.llm.tables import components, map_texts, runs, smallest_linked, stored, whole_groups
 
 SIZE = 5
 THRESHOLD = 0.8
@@ -104,58 +104,101 @@ def _signatures(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint32).reshape(-1, PLACES)
 
 
-def _pairs_in_bucket(group: pa.Table, levels: int, times: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a bucket's sets with similar signatures; each pair only in the first of the
-    buckets that it shares."""
-    ids, block, signs = group["class_id"].to_numpy(), group["block"].to_numpy(), _signatures(group["signature"])
-    name, low, high = group["bucket"][0].as_py(), group["low"][0].as_py(), group["high"][0].as_py()
-    left = np.flatnonzero(block == low)
-    a, b = [], []
-    for k, i in enumerate(left):
-        others = left[k + 1 :] if low == high else np.flatnonzero(block == high)
-        near = others[(signs[others] == signs[i]).mean(axis=1) >= least]
-        a.append(np.full(len(near), i))
-        b.append(near)
-    a, b = np.concatenate(a or [left]), np.concatenate(b or [left])
-    if not len(a):
-        return ids[:0], ids[:0]
-    used = np.unique(np.concatenate((a, b)))
-    row, names = buckets(signs[used], levels, times)
-    own = {int(u): set(names[row == k].tolist()) for k, u in enumerate(used)}
-    first = np.array([min(own[x] & own[y]) == name for x, y in zip(a.tolist(), b.tolist(), strict=True)])
-    return ids[a[first]], ids[b[first]]
-
-
-def _candidates(classes: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """``a, b``: pairs of classes that met in a bucket and have similar signatures."""
-    levels, times = plan(classes.count(), threshold, recall)
+def shared(owners: np.ndarray, items: np.ndarray, count: int) -> np.ndarray:
+    """How many items each two of ``count`` owners have in common."""
+    common = np.zeros((count, count), dtype=np.float32)
+    unique, column, times = np.unique(items, return_inverse=True, return_counts=True)
+    if not len(unique):
+        return common
+    rank = np.cumsum(times > 1) - 1
+    kept = times[column] > 1
+    rows, columns = owners[kept], rank[column[kept]]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    width = 4096
+    for at in range(0, int(rank[-1]) + 1, width):
+        s, e = np.searchsorted(columns, (at, at + width))
+        held = np.zeros((count, min(width, int(rank[-1]) + 1 - at)), dtype=np.float32)
+        held[rows[s:e], columns[s:e] - at] = 1
+        common += held @ held.T
+    return common
+
+
+def _first_meetings(name: int, owners: np.ndarray, names: np.ndarray, count: int) -> np.ndarray:
+    """Which pairs of a bucket's members share no bucket of a smaller name, so that each
+    pair counts in one bucket only."""
+    smaller = names < name
+    return shared(owners[smaller], names[smaller], count) == 0
+
+
+def _comparable(blocks: np.ndarray, split: bool) -> np.ndarray:
+    """Pairs to compare: of different blocks where two blocks meet, else all."""
+    pairs = blocks[:, None] != blocks[None, :] if split else np.ones((len(blocks), len(blocks)), dtype=bool)
+    np.fill_diagonal(pairs, False)
+    return pairs
+
+
+def _rows_with_partners(table: pa.Table, cuts: np.ndarray, levels: int, times: int, least: float) -> np.ndarray:
+    """Positions of the members that have a partner with a similar signature to be checked
+    in this bucket."""
+    signs = _signatures(table["signature"])
+    group = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+    near_groups = np.zeros(len(cuts) - 1, dtype=bool)
+    left = np.arange(len(group))
+    for step in range(1, int(np.diff(cuts).max())):
+        left = left[left + step < len(group)]
+        left = left[group[left] == group[left + step]]
+        left = left[~near_groups[group[left]]]
+        near = (signs[left] == signs[left + step]).mean(axis=1) >= least
+        near_groups[group[left[near]]] = True
+    found = []
+    rows = np.flatnonzero(near_groups[group])
+    owner, names = buckets(signs[rows], levels, times)
+    order = np.argsort(owner, kind="stable")
+    owner, names = rows[owner[order]], names[order]
+    bucket, block = table["bucket"].to_numpy(), table["block"].to_numpy()
+    split = table["low"].to_numpy() != table["high"].to_numpy()
+    for g in np.flatnonzero(near_groups):
+        s, e = cuts[g], cuts[g + 1]
+        a, b = np.searchsorted(owner, (s, e))
+        near = np.array([(signs[s:e] == x).mean(axis=1) >= least for x in signs[s:e]])
+        near &= _comparable(block[s:e], split[s])
+        near &= _first_meetings(bucket[s], owner[a:b] - s, names[a:b], e - s)
+        found.append(s + np.flatnonzero(near.any(axis=1)))
+    return np.concatenate(found or [rows[:0]])
+
+
+def _links(group: pa.Table, levels: int, times: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the similar pairs of a bucket's members, by their full sets."""
+    sets = [np.asarray(x.values).view(np.uint32) for x in group["items"]]
+    n, size = len(sets), np.array([len(x) for x in sets])
+    common = shared(np.repeat(np.arange(n), size), np.concatenate(sets), n)
+    similar = common >= threshold * (size[:, None] + size[None, :] - common) - 1e-6
+    similar &= _comparable(group["block"].to_numpy(), group["low"][0].as_py() != group["high"][0].as_py())
+    similar &= _first_meetings(group["bucket"][0].as_py(), *buckets(_signatures(group["signature"]), levels, times), n)
+    return np.nonzero(np.triu(similar))
+
+
+_KEY = ["bucket", "low", "high"]
+
+
+def _crowded(classes: DataFrame, levels: int, times: int) -> DataFrame:
+    """The members of all buckets with more than one, dealt into pairs of blocks."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, name = buckets(_signatures(batch.column(1)), levels, times)
-            ids = batch.column(0).to_numpy()[row]
-            yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(ids)], names=["bucket", "class_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(name), batch.column(0).take(pa.array(row))], names=["bucket", "class_id"])
 
     placed = classes.select("class_id", "signature").mapInArrow(place, "bucket long, class_id long").distinct()
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    full = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("class_id"), blocks).cast("int")
-    members = (
-        placed.join(shared, "bucket")
-        .join(classes.select("class_id", "signature"), "class_id")
-        .select("bucket", "class_id", "signature", block.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-        .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "class_id", "block", "signature")
+    dealt = placed.join(full, "bucket").select("bucket", "class_id", block.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    return dealt.select(
+        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "class_id", "block"
     )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in runs(batches, ["bucket", "low", "high"]):
-            a, b = _pairs_in_bucket(group, levels, times, threshold - SLACK)
-            if len(a):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-
-    key = ["bucket", "low", "high"]
-    return members.repartition(*key).sortWithinPartitions(*key).mapInArrow(compare, "a long, b long")
-
 
 def similar_texts(
     docs: DataFrame,
@@ -166,8 +209,13 @@ def similar_texts(
     threshold: float = THRESHOLD,
     recall: float = RECALL,
 ) -> tuple[DataFrame, DataFrame]:
-    """The members ``doc_id, class_id`` of classes with equal sets, and the similar pairs
-    ``a, b, similarity`` of classes. A class is named by its smallest id."""
+    """The members ``doc_id, class_id`` of classes with equal sets, and for each class with
+    similar ones ``class_id, linked, low``, one row per bucket: how many documents of other
+    classes are similar, and the smallest class it is connected with there.
+
+    A class is named by its smallest id. Pairs are counted where they meet, never listed,
+    so a large group of near copies yields no more rows than it has members.
+    """
 
     def describe(texts: list[str | None]) -> list:
         sets = [sequences(w, size) for w in word_hashes(texts)]
@@ -177,44 +225,68 @@ def similar_texts(
 
     rows = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sets = stored(map_texts(rows, ["doc_id"], "text", "h1 long, h2 long, n int, signature binary", describe).where("n > 0"), "signatures")
-    named = sets.groupBy("h1", "h2").agg(F.min("doc_id").alias("class_id"))
+    named = sets.groupBy("h1", "h2").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"))
     members = stored(sets.select("doc_id", "h1", "h2").join(named, ["h1", "h2"]), "classes")
-    heads = members.where("doc_id = class_id").select("h1", "h2", "class_id").distinct()
+    heads = members.where("doc_id = class_id").select("h1", "h2", "class_id", "copies").distinct()
     classes = sets.join(heads, (sets["doc_id"] == heads["class_id"]) & (sets["h1"] == heads["h1"]) & (sets["h2"] == heads["h2"]))
-    classes = classes.select("class_id", "signature").dropDuplicates(["class_id"])
-    pairs = stored(_candidates(classes, threshold, recall), "candidate-pairs")
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = rows.join(stored(wanted, "texts-to-check"), "doc_id")
-    full = map_texts(texts, ["doc_id"], "text", "items array<int>", lambda t: [[sequences(w, size).astype(np.uint32).view(np.int32) for w in word_hashes(t)]])
-    full = stored(full.dropDuplicates(["doc_id"]), "full-sets")
-    both = pairs.join(full.select(F.col("doc_id").alias("a"), F.col("items").alias("x")), "a")
-    both = both.join(full.select(F.col("doc_id").alias("b"), F.col("items").alias("y")), "b")
-    common = F.size(F.array_intersect("x", "y"))
-    both = both.select("a", "b", common.alias("n"), (F.size("x") + F.size("y")).alias("total"))
-    links = both.select("a", "b", (F.col("n") / (F.col("total") - F.col("n"))).alias("similarity"))
-    return members.select("doc_id", "class_id"), stored(links.where(F.col("similarity") >= threshold), "similar-pairs")
+    classes = classes.select("class_id", "copies", "signature").dropDuplicates(["class_id"])
+    levels, times = plan(members.count(), threshold, recall)
+
+    def with_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cuts in whole_groups(batches, _KEY):
+            found = table.take(_rows_with_partners(table, cuts, levels, times, threshold - SLACK))
+            yield from found.select([*_KEY, "class_id", "block"]).to_batches()
+
+    met = _crowded(classes, levels, times).join(classes.select("class_id", "signature"), "class_id")
+    met = met.select(*_KEY, "class_id", "block", "signature").repartition(*_KEY).sortWithinPartitions(*_KEY)
+    met = stored(met.mapInArrow(with_partners, "bucket long, low int, high int, class_id long, block int"), "similar-signatures")
+
+    wanted = stored(met.select(F.col("class_id").alias("doc_id")).distinct(), "texts-to-check")
+    full = map_texts(
+        rows.join(wanted, "doc_id"),
+        ["doc_id"],
+        "text",
+        "items array<int>",
+        lambda texts: [[sequences(w, size).astype(np.uint32).view(np.int32) for w in word_hashes(texts)]],
+    )
+    full = full.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "class_id").join(classes, "class_id")
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in runs(batches, _KEY):
+            a, b = _links(group, levels, times, threshold)
+            if not len(a):
+                continue
+            ids, copies = group["class_id"].to_numpy(), group["copies"].to_numpy()
+            order = np.argsort(ids)
+            place = np.argsort(order)
+            n = np.bincount(a, weights=copies[b], minlength=len(ids)) + np.bincount(b, weights=copies[a], minlength=len(ids))
+            low = ids[order][smallest_linked(len(ids), place[a], place[b])][place]
+            has = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[has]), pa.array(n[has].astype(np.int64)), pa.array(low[has])], names=["class_id", "linked", "low"]
+            )
+
+    checked = met.join(full, "class_id").repartition(*_KEY).sortWithinPartitions(*_KEY)
+    found = stored(checked.mapInArrow(linked, "class_id long, linked long, low long"), "similar-classes")
+    return members.select("doc_id", "class_id", "copies"), found
 
 
 def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", **options) -> DataFrame:
     """One row per document: ``doc_id``, its ``class_id`` of equal texts, ``n_links``, the
     number of other documents similar to it, and ``group_id``, the smallest id that it is
     linked with directly or through others."""
-    members, links = similar_texts(docs, doc_id=doc_id, **options)
-    copies = members.groupBy("class_id").agg(F.count("*").alias("copies"))
-    both = links.select(F.col("a").alias("class_id"), F.col("b").alias("other")).unionByName(
-        links.select(F.col("b").alias("class_id"), F.col("a").alias("other"))
-    )
-    linked = both.join(copies.withColumnRenamed("class_id", "other"), "other").groupBy("class_id").agg(F.sum("copies").alias("linked"))
-    groups = components(links, "similar-groups").select(F.col("node").alias("class_id"), "component")
-    about = copies.join(linked, "class_id", "left").join(groups, "class_id", "left").select(
+    members, found = similar_texts(docs, doc_id=doc_id, **options)
+    linked = found.groupBy("class_id").agg(F.sum("linked").alias("linked"))
+    groups = components(found.select(F.col("class_id").alias("a"), F.col("low").alias("b")), "similar-groups")
+    about = linked.join(groups.withColumnRenamed("node", "class_id"), "class_id")
+    joined = members.join(about, "class_id", "left").select(
+        F.col("doc_id").alias("member_id"),
         "class_id",
         (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),
         F.coalesce("component", "class_id").alias("group_id"),
     )
-    found = members.join(about, "class_id").select(F.col("doc_id").alias("member_id"), "class_id", "n_links", "group_id")
     rows = docs.select(F.col(doc_id).alias("doc_id"))
-    return rows.join(found.distinct(), F.col("doc_id") == F.col("member_id"), "left").select(
+    return rows.join(joined.distinct(), F.col("doc_id") == F.col("member_id"), "left").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),

@@ -60,6 +60,41 @@ def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tabl
         yield pa.concat_tables(held)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by ``keys`` in tables that end where a group ends, with the positions at
+    which the groups begin and the end of the last."""
+    held: pa.Table | None = None
+    for batch in (*batches, None):
+        if batch is not None:
+            table = pa.Table.from_batches([batch])
+            held = pa.concat_tables([held, table]) if held else table
+        if not held or not held.num_rows:
+            continue
+        change = np.zeros(held.num_rows, dtype=bool)
+        change[0] = True
+        for k in keys:
+            c = held[k].to_numpy()
+            change[1:] |= c[1:] != c[:-1]
+        starts = np.flatnonzero(change)
+        stop = held.num_rows if batch is None else int(starts[-1])
+        if stop:
+            yield held.slice(0, stop).combine_chunks(), np.append(starts[starts < stop], stop)
+            held = held.slice(stop)
+
+
+def smallest_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes the smallest node that the links ``a, b`` connect it with."""
+    low = np.arange(count)
+    while True:
+        new = low.copy()
+        np.minimum.at(new, a, low[b])
+        np.minimum.at(new, b, low[a])
+        new = new[new]
+        if (new == low).all():
+            return low
+        low = new
+
+
 def components(edges: DataFrame, purpose: str) -> DataFrame:
     """The connected components of an undirected graph, as ``(node, component)``.
 
