@@ -48,18 +48,3 @@ def refresh_dashboard_tables(
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         done = list(pool.map(write, ANALYSES))
     return spark.createDataFrame(done, REFRESH_SCHEMA)
-
-
-def _row_counts_sql() -> str:
-    from ..operators import analyses as A
-
-    parts = []
-    for a in ANALYSES:
-        sql = getattr(A, f"{a.name.upper()}_SQL").strip()
-        parts.append(f"SELECT {a.position} AS Position, '{a.name}' AS Analysis, "
-                     f"(SELECT COUNT(*) FROM ({sql}) AS r) AS Rows")
-    return "\nUNION ALL\n".join(parts)
-
-
-# Rows each analysis writes, stated by the analyses' own statements.
-DASHBOARD_ROW_COUNTS_SQL = _row_counts_sql()

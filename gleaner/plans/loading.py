@@ -29,9 +29,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.conform import UnknownColumns, conform
+from ..functions.parsing import too_long
+from ..operators.conform import conform
 from ..operators.integrity import keys_found_in, orphan_count
-from ..schemas import MANIFEST, SPECS, UPLOAD_FILES, TableSpec
+from ..schemas import MANIFEST, SPECS, TEXT, UPLOAD_FILES, TableSpec
 from ..sources.csv import infer_types, null_missing, read_csv
 from ..sources.store import TableStore, path_exists
 
@@ -79,13 +80,15 @@ def _report(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def _text_batch(spark: SparkSession, source, spec: TableSpec) -> DataFrame | None:
+def _text_batch(
+    spark: SparkSession, source, spec: TableSpec, multiline: bool
+) -> DataFrame | None:
     if source is None:
         return None
     if isinstance(source, str):
         if not path_exists(spark, source):
             return None
-        return read_csv(spark, source, spec)
+        return read_csv(spark, source, spec, multiline)
     return source
 
 
@@ -129,6 +132,15 @@ def key_and_reference_problems(
     return problems
 
 
+def _long_values(spec: TableSpec, batch: DataFrame) -> list[str]:
+    """The text columns of a typed batch with values beyond their declared length."""
+    limits = {c.name: c.limit for c in spec.columns if c.kind == TEXT and c.limit is not None}
+    if not limits:
+        return []
+    found = batch.agg(*[F.count_if(too_long(F.col(c), n)).alias(c) for c, n in limits.items()]).first()
+    return [f"{found[c]} rows whose {c} is over {n} characters" for c, n in limits.items() if found[c]]
+
+
 def append_checked(store: TableStore, spec: TableSpec, batch: DataFrame) -> int:
     """Append a typed batch to ``spec``'s table after its key and reference checks.
 
@@ -139,7 +151,8 @@ def append_checked(store: TableStore, spec: TableSpec, batch: DataFrame) -> int:
     typed = batch.select(*[F.col(c.name).cast(c.spark_type).alias(c.name) for c in spec.columns])
     staged = store.stage(spec.name, typed)
     try:
-        problems = key_and_reference_problems(store, spec, store.read_staged(staged))
+        rows = store.read_staged(staged)
+        problems = _long_values(spec, rows) + key_and_reference_problems(store, spec, rows)
     except Exception:
         store.discard(staged)
         raise
@@ -169,14 +182,18 @@ def load_batch(
     notify = progress or (lambda table, step: None)
     try:
         staged, bad_rows, messages = _stage_conformed(store, spec, text)
-    except UnknownColumns as e:
-        return Outcome(spec.name, REJECTED, 0, str(e))
+    except Exception as e:  # an unreadable file is found only when its rows are read
+        return Outcome(spec.name, REJECTED, 0, str(e).splitlines()[0])
     notify(spec.name, "staged")
     if bad_rows:
         store.discard(staged)
         return Outcome(spec.name, REJECTED, 0,
                        f"{bad_rows} rows with conversion errors: " + ", ".join(messages))
-    problems = key_and_reference_problems(store, spec, store.read_staged(staged))
+    try:
+        problems = key_and_reference_problems(store, spec, store.read_staged(staged))
+    except Exception:
+        store.discard(staged)
+        raise
     notify(spec.name, "checked")
     if problems:
         store.discard(staged)
@@ -203,9 +220,12 @@ def load_declared_dataset(
     on_error: str = "continue",
     progress: Progress | None = None,
     specs=MANIFEST,
+    multiline: bool = True,
 ) -> DataFrame:
     """Load upload batches in manifest order with every check; returns a report per file.
 
+    ``multiline=False`` lets many tasks share a large file that has no quoted line breaks.
+
     Report columns: Table, Status (``loaded``, ``rejected`` or ``missing``), Rows appended
     (0 unless loaded) and Error (NULL when loaded). ``progress(table, step)`` is called
     after each step (``staged``, ``checked``, ``committed``); an exception it raises
@@ -216,11 +236,16 @@ def load_declared_dataset(
     create_tables(store, specs)
     outcomes: list[Outcome] = []
     for spec in specs:
-        text = _text_batch(spark, batches.get(spec.name), spec)
-        if text is None:
-            outcome = Outcome(spec.name, MISSING, 0, f"no upload file for {spec.name}")
+        try:
+            text = _text_batch(spark, batches.get(spec.name), spec, multiline)
+        except Exception as e:
+            outcome = Outcome(spec.name, REJECTED, 0, str(e).splitlines()[0])
         else:
-            outcome = load_batch(store, spec, text, progress)
+            outcome = (
+                Outcome(spec.name, MISSING, 0, f"no upload file for {spec.name}")
+                if text is None
+                else load_batch(store, spec, text, progress)
+            )
         outcomes.append(outcome)
         if outcome.status != LOADED and on_error == "stop":
             raise LoadStopped(f"{spec.name} {outcome.status}: {outcome.error}",
@@ -233,6 +258,7 @@ def load_inferred_dataset(
     store: TableStore,
     batches: Mapping[str, BatchSource],
     specs=MANIFEST,
+    multiline: bool = True,
 ) -> DataFrame:
     """Replace each table by its upload file as read, types inferred, with no checks.
 
@@ -245,7 +271,7 @@ def load_inferred_dataset(
         try:
             source = batches.get(spec.name)
             if isinstance(source, str):
-                text = read_csv(spark, source)
+                text = read_csv(spark, source, multiline=multiline)
             elif source is None:
                 raise FileNotFoundError(f"no upload file for {spec.name}")
             else:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.parsing import null_if_missing
 from ..schemas import TableSpec
@@ -34,13 +35,27 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+RAW = "_raw_row"
+
+
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Every column of the CSV file(s) at ``path`` as text, named by the header."""
-    return (
-        spark.read.options(**CSV_OPTIONS)
-        .option("multiLine", "true" if multiline else "false")
-        .csv(path)
-    )
+    """Every column of the CSV file(s) at ``path`` as text, named by the header.
+
+    Reading fails if a row has more fields than the header, since its values would be
+    shifted, or if a file of a folder has other columns than the first. A row cut short
+    has NULL in its last columns.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true" if multiline else "false")
+    names = reader.csv(path).columns
+    fields = [StructField(c, StringType()) for c in names]
+    reader = reader.option("enforceSchema", "false").option("columnNameOfCorruptRecord", RAW)
+    rows = reader.schema(StructType([*fields, StructField(RAW, StringType())])).csv(path)
+    wide = StructType([StructField(f"c{i}", StringType()) for i in range(len(names) + 1)])
+    parsed = F.from_csv(F.col(RAW), wide.simpleString()[7:-1].replace(":", " "), {"quote": '"', "escape": '"'})
+    surplus = F.col(RAW).isNotNull() & parsed[f"c{len(names)}"].isNotNull()
+    message = F.concat(F.lit("a row has more fields than the header: "), F.substring(RAW, 1, 200))
+    sound = F.when(surplus, F.raise_error(message).cast("boolean")).otherwise(True)
+    return rows.where(sound).select(*[F.col(f"`{c}`") for c in names])
 
 
 def null_missing(df: DataFrame) -> DataFrame:

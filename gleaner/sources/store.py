@@ -14,7 +14,9 @@ table directory recursively. The rename is atomic on HDFS and other file systems
 atomic directory rename; on object stores without one, use a table format with its own
 commit protocol instead. One writer per table is assumed.
 
-Replacing a table uses Spark's ``overwrite`` save mode.
+A table is created and replaced in the same way: written in full under ``_new``, then
+renamed. The rows that a replacement supersedes are kept under ``_replaced`` until someone
+clears that folder, so a failed or mistaken replacement costs nothing.
 """
 
 from __future__ import annotations
@@ -69,7 +71,9 @@ class TableStore:
         return table_path(self.root, table)
 
     def exists(self, table: str) -> bool:
-        return path_exists(self.spark, self.path(table))
+        """Whether the table's folder holds more than the remains of an unfinished job."""
+        fs, p = _hadoop_path(self.spark, self.path(table))
+        return bool(fs.exists(p)) and any(not f.getPath().getName().startswith("_temporary") for f in fs.listStatus(p))
 
     def read(self, table: str) -> DataFrame:
         return read_stored(self.spark, self.root, table)
@@ -78,16 +82,31 @@ class TableStore:
         """Create ``spec``'s table empty, with its declared schema, unless it exists."""
         if self.exists(spec.name):
             return False
-        empty = self.spark.createDataFrame([], spec.schema)
-        empty.write.mode("errorifexists").parquet(self.path(spec.name))
+        self._put(spec.name, self.spark.createDataFrame([], spec.schema))
         return True
 
+    def _put(self, table: str, df: DataFrame) -> int:
+        """Write ``df`` aside and make it the table by renaming."""
+        name = f"{table}-{uuid.uuid4().hex}"
+        new = f"{self.root}/_new/{name}"
+        rows = write_counted(df, new, "errorifexists")
+        fs, target = _hadoop_path(self.spark, self.path(table))
+        if fs.exists(target):
+            _, old = _hadoop_path(self.spark, f"{self.root}/_replaced/{name}")
+            fs.mkdirs(old.getParent())
+            if not fs.rename(target, old):
+                raise OSError(f"could not set aside the old {table}")
+        _, source = _hadoop_path(self.spark, new)
+        if not fs.rename(source, target):
+            raise OSError(f"could not put the new {table} in place")
+        return rows
+
     def replace(self, table: str, df: DataFrame) -> int:
         """Replace the table's rows and schema with ``df``; returns the rows written.
 
-        ``df`` must not read from the table it replaces.
+        If writing ``df`` fails, the table stays as it was.
         """
-        return write_counted(df, self.path(table), "overwrite")
+        return self._put(table, df)
 
     def stage(self, table: str, df: DataFrame) -> StagedBatch:
         """Write ``df`` into a hidden staging folder of the table, invisible to readers."""

@@ -42,7 +42,7 @@ def read_upload_stream(
     reader = spark.readStream.schema(spec.text_schema).format(file_format)
     if file_format == "csv":
         reader = reader.options(**CSV_OPTIONS).option("multiLine", "true").option(
-            "inferSchema", "false")
+            "enforceSchema", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)
