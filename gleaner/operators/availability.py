@@ -72,32 +72,11 @@ def available_rows(t: Tables) -> DataFrame:
     return _apply(t.food_listings, done_ids, _null_rule_flag(done))
 
 
-AVAILABLE_LISTINGS_SQL = """
-SELECT food_id AS Food_ID, food_name AS Food_Name, quantity AS Quantity,
-       expiry_date AS Expiry_Date, provider_id AS Provider_ID,
-       provider_type AS Provider_Type, location AS Location,
-       food_type AS Food_Type, meal_type AS Meal_Type
-FROM food_listings
-WHERE food_id NOT IN (SELECT food_id FROM claims WHERE status = 'Completed')
-"""
-
-
 def available_listings(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """The available listing rows, unchanged, under the capitalised listing names."""
     return listing_view(available_rows(as_tables(spark, source)))
 
 
-AVAILABLE_QUANTITY_PER_LOCATION_SQL = """
-SELECT location AS Location,
-       CAST(SUM(quantity) AS BIGINT) AS TotalAvailableQuantity,
-       COUNT(food_id) AS NumberOfListings
-FROM food_listings
-WHERE food_id NOT IN (SELECT food_id FROM claims WHERE status = 'Completed')
-GROUP BY location
-ORDER BY TotalAvailableQuantity DESC NULLS LAST, Location ASC NULLS FIRST
-"""
-
-
 def available_quantity_per_location(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Available quantity and listing count per location, largest quantity first."""
     rows = available_rows(as_tables(spark, source))
@@ -116,20 +95,6 @@ def available_listings_in_cities(
     return listing_view(in_cities(rows, cities))
 
 
-EXPIRING_AVAILABLE_LISTINGS_SQL = """
-WITH as_of AS (SELECT CAST(MAX(timestamp) AS DATE) AS d FROM claims)
-SELECT food_id AS Food_ID, food_name AS Food_Name, quantity AS Quantity,
-       expiry_date AS Expiry_Date, provider_id AS Provider_ID,
-       provider_type AS Provider_Type, location AS Location,
-       food_type AS Food_Type, meal_type AS Meal_Type,
-       CAST(date_diff('day', as_of.d, expiry_date) AS INTEGER) AS DaysLeft
-FROM food_listings, as_of
-WHERE food_id NOT IN (SELECT food_id FROM claims WHERE status = 'Completed')
-  AND expiry_date >= as_of.d AND expiry_date <= as_of.d + INTERVAL 7 DAY
-ORDER BY Expiry_Date ASC, Food_ID ASC NULLS FIRST
-"""
-
-
 def expiring_available_listings(
     spark: SparkSession, source: "str | Tables", days: int = 7, as_of=None
 ) -> DataFrame:

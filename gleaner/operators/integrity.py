@@ -9,9 +9,9 @@ checked as distributed jobs:
 * :func:`integrity_report` - counts of every violation in the stored tables.
 
 Scale: each check is a grouped aggregate or an anti/semi join on the key. Parent and
-stored keys are reduced to distinct values with a map-side partial aggregate before the
-join, so a key repeated on a third of the rows shrinks to one row per task, and the
-child side of an anti join can be split by adaptive skew handling. Nothing is collected.
+stored keys are counted per value before the shuffle where only counts are wanted; where rows are
+returned, the child meets the plain parent keys, so that adaptive execution can split a
+reference that a third of the rows share. Nothing is collected.
 """
 
 from __future__ import annotations
@@ -149,13 +149,15 @@ def orphans(
 
     All child columns are returned unchanged; repeated rows stay repeated. With
     ``small_child`` (an upload batch checked against a stored table) the parent keys are
-    first narrowed to those the child uses, see :func:`keys_found_in`.
+    first narrowed to those the child uses, see :func:`keys_found_in`. Otherwise they are
+    joined as they are: an aggregate between shuffle and join would keep adaptive execution
+    from splitting a reference that many child rows share.
     """
     if small_child:
         parent_keys = keys_found_in(child, column, parent, parent_column).select(
             F.col(column).alias("_key"))
     else:
-        parent_keys = distinct_keys(parent, parent_column)
+        parent_keys = parent.select(F.col(parent_column).alias("_key"))
     return (
         child.where(F.col(column).isNotNull())
         .join(parent_keys, F.col(column) == F.col("_key"), "left_anti")
@@ -163,37 +165,6 @@ def orphans(
     )
 
 
-# Most distinct orphan values broadcast to a join: a proven bound of a few megabytes.
-BROADCAST_VALUES_LIMIT = 1_000_000
-
-
-def orphan_rows(
-    child: DataFrame, column: str, parent: DataFrame, parent_column: str,
-    small_child: bool = False,
-) -> DataFrame:
-    """The same rows as :func:`orphans`, without shuffling the child's rows.
-
-    The child's distinct reference values (one column, partially aggregated) are
-    anti-joined with the parent keys and counted. Orphan values are usually few, so when
-    the count is within :data:`BROADCAST_VALUES_LIMIT` they are broadcast into a semi
-    join that streams the child where it lies; above it, a sort-merge semi join is used.
-    Runs one small Spark job to take the count.
-    """
-    values = child.where(F.col(column).isNotNull()).select(F.col(column).alias("_value")).distinct()
-    if small_child:
-        parent_keys = keys_found_in(values, "_value", parent, parent_column).select(
-            F.col("_value").alias("_key"))
-    else:
-        parent_keys = distinct_keys(parent, parent_column)
-    missing = values.join(parent_keys, F.col("_value") == F.col("_key"), "left_anti")
-    n = missing.count()
-    side = F.broadcast(missing) if n <= BROADCAST_VALUES_LIMIT else missing
-    return (
-        child.join(side, F.col(column) == F.col("_value"), "left_semi")
-        .select(*child.columns)
-    )
-
-
 def orphan_count(
     child: DataFrame, column: str, parent: DataFrame, parent_column: str,
     small_child: bool = False,
@@ -213,19 +184,19 @@ def orphan_count(
 def listing_provider_orphans(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Listings whose provider_id refers to no provider."""
     t = as_tables(spark, source)
-    return orphan_rows(t.food_listings, "provider_id", t.providers, "provider_id")
+    return orphans(t.food_listings, "provider_id", t.providers, "provider_id")
 
 
 def claim_listing_orphans(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Claims whose food_id refers to no listing."""
     t = as_tables(spark, source)
-    return orphan_rows(t.claims, "food_id", t.food_listings, "food_id")
+    return orphans(t.claims, "food_id", t.food_listings, "food_id")
 
 
 def claim_receiver_orphans(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Claims whose receiver_id refers to no receiver."""
     t = as_tables(spark, source)
-    return orphan_rows(t.claims, "receiver_id", t.receivers, "receiver_id")
+    return orphans(t.claims, "receiver_id", t.receivers, "receiver_id")
 
 
 def _check_row(table: str, column: str, rule: str, count) -> "F.Column":

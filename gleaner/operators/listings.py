@@ -32,11 +32,6 @@ def in_cities(listings: DataFrame, cities: Sequence[str | None]) -> DataFrame:
     return listings.where(F.col("location").isin(chosen))
 
 
-CITY_OPTIONS_SQL = """
-SELECT DISTINCT city AS City FROM providers ORDER BY City ASC NULLS FIRST
-"""
-
-
 def city_options(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Distinct provider cities in binary ascending order, NULL first.
 
@@ -47,16 +42,6 @@ def city_options(spark: SparkSession, source: "str | Tables") -> DataFrame:
     return p.select(F.col("city").alias("City")).distinct().orderBy(F.col("City").asc_nulls_first())
 
 
-_LISTING_COLUMNS_SQL = (
-    "food_id AS Food_ID, food_name AS Food_Name, quantity AS Quantity, "
-    "expiry_date AS Expiry_Date, provider_id AS Provider_ID, provider_type AS Provider_Type, "
-    "location AS Location, food_type AS Food_Type, meal_type AS Meal_Type"
-)
-
-ALL_LISTINGS_SQL = f"SELECT {_LISTING_COLUMNS_SQL} FROM food_listings"
-
-LISTINGS_IN_CITY_SQL = f"SELECT {_LISTING_COLUMNS_SQL} FROM food_listings WHERE location = 'New York'"
-
 DEFAULT_CITY = "New York"
 
 

@@ -18,7 +18,7 @@ from .analyses import (
     FOOD_CLAIMS,
     completed_by_food,
     food_claim_counts,
-    listing_quantity_by_food,
+    receiver_quantity_sums,
     mean_of,
 )
 
@@ -127,19 +127,16 @@ ORDER BY TotalClaims DESC NULLS LAST, Name ASC NULLS FIRST
 def receiver_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Per receiver name: claims of any status, completed claims, mean quantity claimed."""
     t = as_tables(spark, source)
-    per_food = listing_quantity_by_food(t.food_listings)
-    per_receiver = (
+    claims = (
         t.claims.where(F.col("receiver_id").isNotNull())
-        .select("claim_id", "food_id", "receiver_id", "status")
-        .join(per_food, "food_id", "left")
         .groupBy("receiver_id")
         .agg(
             F.count("claim_id").alias("claims"),
             F.count(F.when(_is_completed(), F.col("claim_id"))).alias("completed"),
-            F.sum("q_sum").alias("q_sum"),
-            F.sum("q_count").alias("q_count"),
         )
     )
+    # Counted apart from the quantities, which a listing on several rows multiplies.
+    per_receiver = claims.join(receiver_quantity_sums(t), "receiver_id", "left")
     per_name = (
         per_receiver.join(t.receivers.select("receiver_id", "name"), "receiver_id")
         .groupBy(F.col("name").alias("Name"))

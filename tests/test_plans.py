@@ -4,11 +4,15 @@ per row, and availability never needs a broadcast of completed claims."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from gleaner.operators import analyses as A
 from gleaner.operators import availability as V
 from gleaner.operators import integrity as I
 from gleaner.operators import scorecards as S
+from gleaner.tables import Tables, load_tables
+
+from .fixture import fixture_tables
 
 
 def plan(df) -> str:
@@ -80,11 +84,45 @@ def test_batch_key_check_does_not_shuffle_the_stored_table(spark, root):
     assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in lines[:idx[0]])
 
 
-def test_orphan_rows_stream_the_child_without_a_shuffle(spark, root):
-    text = plan(I.claim_receiver_orphans(spark, root))
-    lines = text.splitlines()
-    scans = [i for i, line in enumerate(lines) if "claims.parquet" in line
-             and "ReadSchema: struct<claim_id" in line]
-    assert scans, text
-    assert "Exchange" not in lines[scans[0] - 1] and "Exchange" not in lines[scans[0] - 2]
-    assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in lines)
+@pytest.mark.parametrize("job", ["orphans", "average", "scorecard"])
+def test_a_hot_key_is_split_between_tasks(spark, job):
+    """Half of all claims are for one listing, which adaptive execution has to split."""
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        n = 200_000
+        food = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id"))
+        t = fixture_tables(spark)
+        claims = spark.range(0, n, 1, 8).select(
+            F.col("id").alias("claim_id"), food.cast("bigint").alias("food_id"),
+            (F.col("id") % 1000).alias("receiver_id"), F.lit("Completed").alias("status"),
+            F.lit(None).cast("timestamp_ntz").alias("timestamp"))
+        listings = spark.range(0, n, 3, 8).select(
+            F.col("id").alias("food_id"), F.lit(1).alias("quantity"),
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in t.food_listings.schema
+              if f.name not in ("food_id", "quantity")])
+        tables = Tables(t.providers, t.receivers, listings, claims)
+        df = {"orphans": I.claim_listing_orphans, "average": A.avg_quantity_per_receiver,
+              "scorecard": S.receiver_scorecard}[job](spark, tables)
+        df.collect()
+        assert "skew=true" in plan(df)
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_building_the_orphan_query_starts_no_job(spark, root):
+    tables = load_tables(spark, root)
+    assert tables.claims.columns and tables.food_listings.columns  # opens both tables
+    spark.sparkContext.setJobGroup("orphans-are-lazy", "building the query")
+    I.claim_listing_orphans(spark, tables)
+    assert not list(spark.sparkContext.statusTracker().getJobIdsForGroup("orphans-are-lazy"))
