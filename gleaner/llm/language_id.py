@@ -61,8 +61,8 @@ def ngram_counts(texts: list[str | None]) -> Iterator[np.ndarray]:
                 yield total
                 at, total = at + 1, np.zeros(FEATURES, dtype=np.int64)
             s, e = block.starts[i], block.starts[i + 1]
-            for g in grams:
-                total += np.bincount(g[s:e], minlength=FEATURES)
+            for more, g in enumerate(grams):
+                total += np.bincount(g[s : max(s, e - more)], minlength=FEATURES)
             total[0] = 0
     if texts:
         yield total
