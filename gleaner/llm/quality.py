@@ -27,6 +27,8 @@ from gleaner.llm.tables import map_texts, sample_of, summed
 WORDS = 1 << 13
 WIDTH = 32
 SAMPLE = 8000
+#: The share of all tokens at which a word weighs half as much as a rare one.
+RARE = 0.03
 HIDDEN = 32
 
 
@@ -76,7 +78,7 @@ def word_vectors(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, np.nd
     counts[table["slot"]] = table["n"]
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     share = counts / max(counts.sum(), 1)
-    return vectors.astype(np.float32), (1e-3 / (1e-3 + share)).astype(np.float32)
+    return vectors.astype(np.float32), (RARE / (RARE + share)).astype(np.float32)
 
 
 def pooled(texts: list[str | None], vectors: np.ndarray, rarity: np.ndarray) -> np.ndarray:
