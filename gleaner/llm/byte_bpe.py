@@ -189,8 +189,8 @@ def decode(encoded: DataFrame, tokenizer: str, *, keep: list[str], ids: str = "i
     """The columns ``keep`` with ``decoded``, the text of the token ids. Null ids give an
     empty text; bytes that are no UTF-8 are replaced as usual."""
 
-    def body(rows: list[list[int] | None]) -> list:
+    def body(rows: list[np.ndarray | None]) -> list:
         codec = _codec(tokenizer)
-        return [[codec.decode(r or []) for r in rows]]
+        return [[codec.decode([] if r is None else r.tolist()) for r in rows]]
 
     return map_texts(encoded, keep, ids, "decoded string", body)

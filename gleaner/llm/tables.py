@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from gleaner.session import work_dir
 
+BATCH_BYTES = 4 << 20
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared work folder and return it as a table.
@@ -135,6 +137,35 @@ def components(edges: DataFrame, purpose: str) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
+def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about :data:`BATCH_BYTES`, since lists and texts take
+    several times their size as Python objects."""
+    for batch in batches:
+        rows = max(1, int(batch.num_rows * BATCH_BYTES / max(batch.nbytes, 1)))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
+def _values(column: pa.Array) -> list:
+    """The rows of a column, lists of numbers as numpy arrays."""
+    if not pa.types.is_list(column.type):
+        return column.to_pylist()
+    flat, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+    return [
+        flat[s:e] if there else None
+        for s, e, there in zip(ends[:-1], ends[1:], column.is_valid().to_pylist(), strict=True)
+    ]
+
+
+def _column(rows: list | np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The opposite of :func:`_values`."""
+    if not pa.types.is_list(kind) or not len(rows) or not all(isinstance(r, np.ndarray) for r in rows):
+        return pa.array(rows, type=kind)
+    ends = np.cumsum([0, *(len(r) for r in rows)], dtype=np.int32)
+    flat = np.concatenate(rows).astype(kind.value_type.to_pandas_dtype(), copy=False)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat), type=kind)
+
+
 def map_texts(
     docs: DataFrame,
     keep: list[str],
@@ -151,9 +182,9 @@ def map_texts(
     types = [to_arrow_type(f.dataType) for f in added.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = body(batch.column(1).to_pylist())
-            arrays = [pa.array(c, type=t) for c, t in zip(columns, types, strict=True)]
+        for batch in small(batches):
+            columns = body(_values(batch.column(1)))
+            arrays = [_column(c, t) for c, t in zip(columns, types, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=schema.names)
 
     old = [F.col(f"kept.`{c}`") for c in keep if c not in added.names]
