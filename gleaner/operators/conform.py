@@ -15,6 +15,8 @@ and it works the same on a static or a streaming DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,10 +86,14 @@ def _error(c: ColumnSpec) -> Column | None:
     return F.when(present & value.isNull(), F.lit(f"{c.name}: {message}"))
 
 
-def bind_by_name(batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """The declared columns of ``batch`` as text, in declared order; absent ones NULL."""
+def bind_by_name(batch: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """The declared columns of ``batch`` as text, in declared order; absent ones NULL.
+
+    The columns ``keep``, which the table does not declare, follow unchanged.
+    """
     present = {c.lower(): c for c in batch.columns}
-    unknown = [c for c in batch.columns if c.lower() not in {n.lower() for n in spec.column_names}]
+    known = {n.lower() for n in (*spec.column_names, *keep)}
+    unknown = [c for c in batch.columns if c.lower() not in known]
     if unknown:
         raise UnknownColumns(f"{spec.name}: columns not in the table: {', '.join(unknown)}")
     cols = []
@@ -95,20 +101,24 @@ def bind_by_name(batch: DataFrame, spec: TableSpec) -> DataFrame:
         src = present.get(c.name.lower())
         col = F.col(f"`{src}`").cast("string") if src else F.lit(None).cast("string")
         cols.append(col.alias(c.name))
-    return batch.select(*cols)
+    return batch.select(*cols, *keep)
 
 
-def conform(batch: DataFrame, spec: TableSpec) -> DataFrame:
+def conform(batch: DataFrame, spec: TableSpec, row_error: str | None = None) -> DataFrame:
     """Typed columns of ``spec`` plus ``errors`` for an upload batch of text columns.
 
+    ``row_error`` names a column of ``batch`` that holds what is wrong with a row as a
+    whole, or NULL; it becomes one of the row's errors.
+
     Three projections, each referring to the previous one's columns so no expression
     is copied: trimmed text of number, date and time fields; typed values with their
     presence flags; the error list.
     """
-    text = bind_by_name(batch, spec)
+    kept = [row_error] if row_error else []
+    text = bind_by_name(batch, spec, kept)
     parsed = [c for c in spec.columns if c.kind != TEXT]
     trimmed_text = text.select(
-        *spec.column_names, *[trimmed(F.col(c.name)).alias(_trim_name(c)) for c in parsed]
+        *spec.column_names, *kept, *[trimmed(F.col(c.name)).alias(_trim_name(c)) for c in parsed]
     )
     flags = []
     for c in parsed:
@@ -120,8 +130,10 @@ def conform(batch: DataFrame, spec: TableSpec) -> DataFrame:
     typed = with_flags.select(
         *[_value(c).cast(c.spark_type).alias(c.name) for c in spec.columns],
         *[F.col(f.name) for f in with_flags.schema.fields if f.name.startswith(("_present_", "_integer_"))],
+        *kept,
     )
     errors = [e for e in (_error(c) for c in spec.columns) if e is not None]
+    errors += [F.col(c) for c in kept]
     error_list = F.array_compact(F.array(*errors)) if errors else F.array().cast("array<string>")
     return typed.select(*spec.column_names, error_list.alias("errors"))
 

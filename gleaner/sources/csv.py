@@ -13,7 +13,7 @@ Every field is read as text first, so nothing is lost to type guessing (a contac
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -38,6 +38,13 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 RAW = "_raw_row"
 
 
+def surplus_fields(width: int) -> Column:
+    """Whether the unparsed row in :data:`RAW` has more than ``width`` fields."""
+    wide = ", ".join(f"c{i} string" for i in range(width + 1))
+    parsed = F.from_csv(F.col(RAW), wide, {"quote": '"', "escape": '"'})
+    return F.col(RAW).isNotNull() & parsed[f"c{width}"].isNotNull()
+
+
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Every column of the CSV file(s) at ``path`` as text, named by the header.
 
@@ -50,11 +57,8 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> Dat
     fields = [StructField(c, StringType()) for c in names]
     reader = reader.option("enforceSchema", "false").option("columnNameOfCorruptRecord", RAW)
     rows = reader.schema(StructType([*fields, StructField(RAW, StringType())])).csv(path)
-    wide = StructType([StructField(f"c{i}", StringType()) for i in range(len(names) + 1)])
-    parsed = F.from_csv(F.col(RAW), wide.simpleString()[7:-1].replace(":", " "), {"quote": '"', "escape": '"'})
-    surplus = F.col(RAW).isNotNull() & parsed[f"c{len(names)}"].isNotNull()
     message = F.concat(F.lit("a row has more fields than the header: "), F.substring(RAW, 1, 200))
-    sound = F.when(surplus, F.raise_error(message).cast("boolean")).otherwise(True)
+    sound = F.when(surplus_fields(len(names)), F.raise_error(message).cast("boolean")).otherwise(True)
     return rows.where(sound).select(*[F.col(f"`{c}`") for c in names])
 
 

@@ -42,6 +42,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself and no longer needs."""
+    fs, p = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def write_counted(df: DataFrame, path: str, mode: str) -> int:
     """Write ``df`` as Parquet and return the number of rows written, in the same pass.
 
@@ -53,6 +59,50 @@ def write_counted(df: DataFrame, path: str, mode: str) -> int:
     return int(obs.get["rows"])
 
 
+VERSION = "version-"
+
+
+def _finished_versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the finished versions under ``path``, oldest first."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [f.getPath().getName() for f in fs.listStatus(p)]
+    return sorted(n for n in names if n.startswith(VERSION) and path_exists(spark, f"{path}/{n}/_SUCCESS"))
+
+
+class VersionedResult:
+    """A small result that is published again and again under ``path``.
+
+    Each publication is a folder of its own with the next number, so readers always find a
+    finished one. Of those that this object wrote, it keeps the last :data:`KEPT`.
+    """
+
+    KEPT = 3
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._written: list[str] = []
+
+    def publish(self, df: DataFrame) -> None:
+        last = max(_finished_versions(self.spark, self.path), default=f"{VERSION}0")
+        number = int(last.removeprefix(VERSION).split("-")[0]) + 1
+        folder = f"{self.path}/{VERSION}{number:012d}-{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        self._written.append(folder)
+        while len(self._written) > self.KEPT:
+            remove_written(self.spark, self._written.pop(0))
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The latest finished version of a :class:`VersionedResult`."""
+    versions = _finished_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"nothing has been published under {path}")
+    return spark.read.parquet(f"{path}/{versions[-1]}")
+
+
 @dataclass(frozen=True)
 class StagedBatch:
     table: str

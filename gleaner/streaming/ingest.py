@@ -21,10 +21,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators.conform import conform
 from ..schemas import SPECS, TableSpec
-from ..sources.csv import CSV_OPTIONS
+from ..sources.csv import CSV_OPTIONS, RAW, surplus_fields
+
+ROW_ERROR = "_row_error"
 
 
 def read_upload_stream(
@@ -33,19 +36,28 @@ def read_upload_stream(
     spec: TableSpec,
     file_format: str = "csv",
     max_files_per_trigger: int | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Upload files in ``folder`` as a streaming frame of text columns.
 
-    ``file_format`` is ``"csv"`` (files with a header, read like
-    :func:`~gleaner.sources.csv.read_csv_text`) or ``"parquet"`` (text columns).
+    ``file_format`` is ``"csv"`` or ``"parquet"`` (text columns). CSV files have a header
+    with the declared columns in their order; another header stops the stream, since values
+    would land in the wrong columns. A row with surplus fields goes to the quarantine.
+    ``multiline=False`` lets many tasks share a large file without quoted line breaks.
     """
-    reader = spark.readStream.schema(spec.text_schema).format(file_format)
-    if file_format == "csv":
-        reader = reader.options(**CSV_OPTIONS).option("multiLine", "true").option(
-            "enforceSchema", "false")
+    csv = file_format == "csv"
+    schema = StructType([*spec.text_schema, *([StructField(RAW, StringType())] if csv else [])])
+    reader = spark.readStream.schema(schema).format(file_format)
+    if csv:
+        reader = reader.options(**CSV_OPTIONS).options(
+            multiLine=multiline, enforceSchema=False, columnNameOfCorruptRecord=RAW)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    rows = reader.load(folder)
+    if not csv:
+        return rows
+    message = F.concat(F.lit("row has more fields than the header: "), RAW)
+    return rows.withColumn(ROW_ERROR, F.when(surplus_fields(len(spec.columns)), message)).drop(RAW)
 
 
 @dataclass
@@ -78,7 +90,7 @@ def start_ingest(
     otherwise they keep running on ``processing_time`` triggers.
     """
     spec = SPECS[spec] if isinstance(spec, str) else spec
-    converted = conform(uploads, spec)
+    converted = conform(uploads, spec, ROW_ERROR if ROW_ERROR in uploads.columns else None)
     trigger = {"availableNow": True} if available_now else {
         "processingTime": processing_time or "1 minute"}
     clean = (

@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleaner.plans.loading import BatchRejected, append_table, load_declared_dataset
-from gleaner.schemas import PROVIDERS
+from gleaner.schemas import CLAIMS, PROVIDERS
 from gleaner.session import work_dir
 from gleaner.sources.csv import read_csv
 from gleaner.sources.store import TableStore
+from gleaner.streaming import ingest
 
 HEAD = "provider_id,name,type,address,city,contact\n"
 
@@ -57,3 +58,29 @@ def test_a_failed_replacement_leaves_the_table(spark, store):
     assert store.read("providers").count() == 5
     store.replace("providers", spark.range(7))
     assert store.read("providers").count() == 7
+
+
+def test_streamed_row_with_surplus_fields_is_quarantined(spark, tmp_path):
+    (tmp_path / "incoming").mkdir()
+    (tmp_path / "incoming" / "a.csv").write_text(
+        "claim_id,food_id,receiver_id,status,timestamp\n"
+        "1,10,5,Completed,2025-01-01 10:00:00\n"
+        "2,11,5,Pen,ding,2025-01-01 10:00:00\n"
+        "3,12,5\n"
+    )
+    sink, bad = f"{tmp_path}/sink", f"{tmp_path}/bad"
+    uploads = ingest.read_upload_stream(spark, f"{tmp_path}/incoming", CLAIMS, multiline=False)
+    ingest.start_ingest(uploads, CLAIMS, sink, bad, f"{tmp_path}/ckpt").await_termination()
+    assert sorted(r.claim_id for r in ingest.read_sink(spark, sink).collect()) == [1, 3]
+    (row,) = spark.read.parquet(bad).collect()
+    assert row.errors[-1] == "row has more fields than the header: 2,11,5,Pen,ding,2025-01-01 10:00:00"
+
+
+def test_large_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,name\n" + "".join(f"{i},Bell\n" for i in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        assert read_csv(spark, str(tmp_path), multiline=False).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
