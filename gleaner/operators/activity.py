@@ -12,7 +12,7 @@ land on their own day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..schemas import COMPLETED
@@ -123,3 +123,34 @@ def normalized_status_share(spark: SparkSession, source: "str | Tables") -> Data
     total = merged.select(F.sum("n")).scalar()
     return merged.select(
         "Status", (F.col("n") * F.lit(100.0) / total).alias("Percentage"), "Variants")
+
+
+CLAIM_STATUS_HISTORY_SQL = """
+SELECT claim_id,
+       ROW_NUMBER() OVER steps AS step,
+       status, timestamp,
+       LAG(status) OVER steps AS previous_status
+FROM (SELECT DISTINCT claim_id, status, timestamp FROM claims WHERE claim_id IS NOT NULL)
+WINDOW steps AS (PARTITION BY claim_id ORDER BY timestamp NULLS FIRST, status NULLS FIRST)
+"""
+
+
+def claim_status_history(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """The numbered states of every claim id by time, each with the status before it.
+
+    Repeated rows are merged before the shuffle, so a claim id takes as many rows as it has
+    different states. States without a time come first; late rows stand where their time
+    puts them, so an auditor sees what happened rather than what arrived.
+    """
+    claims = as_tables(spark, source).claims
+    states = claims.where(F.col("claim_id").isNotNull()).select("claim_id", "status", "timestamp").distinct()
+    steps = Window.partitionBy("claim_id").orderBy(
+        F.col("timestamp").asc_nulls_first(), F.col("status").asc_nulls_first()
+    )
+    return states.select(
+        "claim_id",
+        F.row_number().over(steps).cast("bigint").alias("step"),
+        "status",
+        "timestamp",
+        F.lag("status").over(steps).alias("previous_status"),
+    )
