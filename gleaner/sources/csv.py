@@ -57,7 +57,9 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> Dat
     fields = [StructField(c, StringType()) for c in names]
     reader = reader.option("enforceSchema", "false").option("columnNameOfCorruptRecord", RAW)
     rows = reader.schema(StructType([*fields, StructField(RAW, StringType())])).csv(path)
-    message = F.concat(F.lit("a row has more fields than the header: "), F.substring(RAW, 1, 200))
+    # Spark refuses to read nothing but the unparsed row, as a count would
+    first = [F.coalesce(F.col(f"`{c}`"), F.lit("NULL")) for c in names[:1]]
+    message = F.concat(F.lit("a row has more fields than the header, row "), *first, F.lit(": "), F.substring(RAW, 1, 200))
     sound = F.when(surplus_fields(len(names)), F.raise_error(message).cast("boolean")).otherwise(True)
     return rows.where(sound).select(*[F.col(f"`{c}`") for c in names])
 

@@ -84,3 +84,12 @@ def test_large_file_is_read_by_several_tasks(spark, tmp_path):
         assert read_csv(spark, str(tmp_path), multiline=False).rdd.getNumPartitions() > 1
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_rows_of_a_file_can_be_counted(spark, tmp_path):
+    path = tmp_path / "claims.csv"
+    path.write_text("claim_id,food_id\n1,10\n2,20\n,\n")
+    assert read_csv(spark, str(path)).count() == 3
+    path.write_text("claim_id,food_id\n1,10\n2,20,30\n")
+    with pytest.raises(Exception, match="row 2: 2,20,30"):
+        read_csv(spark, str(path)).count()
