@@ -75,6 +75,11 @@ class Outcome:
     error: str | None = None
 
 
+def _reason(error: Exception) -> str:
+    """The first line of an error's message, or its kind if it has none."""
+    return next(iter(str(error).splitlines()), "") or type(error).__name__
+
+
 def _report(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
     rows = [(o.table, o.status, o.rows, o.error) for o in outcomes]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
@@ -178,12 +183,15 @@ def _stage_conformed(store: TableStore, spec: TableSpec, text: DataFrame):
 def load_batch(
     store: TableStore, spec: TableSpec, text: DataFrame, progress: Progress | None = None
 ) -> Outcome:
-    """Convert, check and append one upload batch whole, or reject it whole."""
+    """Convert, check and append one upload batch whole, or reject it whole.
+
+    A step that fails rejects the batch; its table stays as it was.
+    """
     notify = progress or (lambda table, step: None)
     try:
         staged, bad_rows, messages = _stage_conformed(store, spec, text)
     except Exception as e:  # an unreadable file is found only when its rows are read
-        return Outcome(spec.name, REJECTED, 0, str(e).splitlines()[0])
+        return Outcome(spec.name, REJECTED, 0, _reason(e))
     notify(spec.name, "staged")
     if bad_rows:
         store.discard(staged)
@@ -191,9 +199,9 @@ def load_batch(
                        f"{bad_rows} rows with conversion errors: " + ", ".join(messages))
     try:
         problems = key_and_reference_problems(store, spec, store.read_staged(staged))
-    except Exception:
+    except Exception as e:
         store.discard(staged)
-        raise
+        return Outcome(spec.name, REJECTED, 0, _reason(e))
     notify(spec.name, "checked")
     if problems:
         store.discard(staged)
@@ -239,7 +247,7 @@ def load_declared_dataset(
         try:
             text = _text_batch(spark, batches.get(spec.name), spec, multiline)
         except Exception as e:
-            outcome = Outcome(spec.name, REJECTED, 0, str(e).splitlines()[0])
+            outcome = Outcome(spec.name, REJECTED, 0, _reason(e))
         else:
             outcome = (
                 Outcome(spec.name, MISSING, 0, f"no upload file for {spec.name}")

@@ -159,9 +159,16 @@ class TableStore:
         return self._put(table, df)
 
     def stage(self, table: str, df: DataFrame) -> StagedBatch:
-        """Write ``df`` into a hidden staging folder of the table, invisible to readers."""
+        """Write ``df`` into a hidden staging folder of the table, invisible to readers.
+
+        If the write fails, what it left in that folder is removed.
+        """
         path = f"{self.path(table)}/_staging-{uuid.uuid4().hex}"
-        rows = write_counted(df, path, "errorifexists")
+        try:
+            rows = write_counted(df, path, "errorifexists")
+        except Exception:
+            remove_written(self.spark, path)
+            raise
         return StagedBatch(table, path, rows)
 
     def read_staged(self, staged: StagedBatch) -> DataFrame:
