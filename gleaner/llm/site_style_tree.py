@@ -11,8 +11,9 @@ branches.
 
 Character references are decoded, white space is one space, blocks are joined by one space.
 Null, empty and textless pages have an empty text. Pages without a readable host, and hosts
-of few pages, have no template to learn and are judged by what their elements say. Repeated
-pages count like any others.
+of few pages, have no template to learn and are judged by what their elements say. A text that
+a host holds on many pages counts once, so copies don't make the place of the text look like
+template.
 """
 
 from __future__ import annotations
@@ -125,7 +126,7 @@ class _Page:
 
     def text(self, skip: set[int]) -> str:
         tops = {id(t) for t in self.tops}
-        kept = ["".join(pieces) for place, element, pieces in self.walk(skip) if id(element) in tops and place not in skip]
+        kept = ["".join(pieces) for _, element, pieces in self.walk(skip) if id(element) in tops]
         return " ".join(" ".join(kept).split())
 
 
@@ -147,15 +148,21 @@ def unimportant_branches(
     def branches(pages: list[str | None]) -> list:
         out = []
         for html in pages:
-            rows = []
-            for place, element, pieces in _Page(html or "").walk(frozenset()):
+            page, parts, rows = _Page(html or ""), [], []
+            tops = {id(t) for t in page.tops}
+            for place, element, pieces in page.walk(frozenset()):
                 shape = " ".join(_step(c) for c in element.elements() if c.tag not in INLINE)
                 text = " ".join("".join(pieces).split())
                 rows.append({"place": place, "shape": xxhash.xxh64_intdigest(shape) >> 1, "content": xxhash.xxh64_intdigest(text) >> 1})
-            out.append(rows)
+                if id(element) in tops:
+                    parts.append({"text": rows[-1]["content"], "branches": rows})
+                    rows = []
+            out.append(parts)
         return [out]
 
-    seen = map_texts(pages, ["host"], "html", "branches array<struct<place: long, shape: long, content: long>>", branches)
+    part = "struct<text: long, branches: array<struct<place: long, shape: long, content: long>>>"
+    seen = map_texts(pages, ["host"], "html", f"parts array<{part}>", branches).select("host", F.explode("parts").alias("part"))
+    seen = seen.groupBy("host", "part.text").agg(F.min("part.branches").alias("branches"))
     values = F.array(
         *[F.struct(F.lit(k).alias("kind"), F.col(f"b.{k}").alias("value")) for k in ("shape", "content")]
     )

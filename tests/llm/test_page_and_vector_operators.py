@@ -28,6 +28,14 @@ def test_what_all_pages_of_a_site_share_is_template(spark):
     assert got == {i: f"Story {i} of many" for i in range(30)}
 
 
+def test_copies_on_a_site_do_not_make_its_texts_template(spark):
+    texts = ["The same story"] * 90 + [f"Story {i} of few" for i in range(10)]
+    rows = [(i, f"http://d.example/{i}", f"<div>Page {i}</div><article><p>{t}</p></article>") for i, t in enumerate(texts)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in site_style_tree.main_texts(pages, keep=["page_id"]).collect()}
+    assert all(t in got[i] for i, t in enumerate(texts))
+
+
 def test_revisits(spark):
     def at(day, second=0):
         return dt.datetime(2024, 1, day, 12, 0, second)
