@@ -5,21 +5,22 @@ path of element names and classes are one node of the site's tree. A node's impo
 the diversity (normalised entropy) of what the pages hold there, of its presentation (the
 sequence of child elements) and of its content (the text), whichever is larger: what is the
 same everywhere is template, not text. Branches that say what they are, such as menus, forms,
-adverts and comments, have the importance 0 from the start, and so has everything outside the
-article on a page that marks one. A page's text is what remains without its unimportant
-branches.
+adverts and comments, have the importance 0 from the start. A page's text is what remains
+without its unimportant branches, inside and outside of elements marked as article. Such a
+mark only adds evidence: a marked branch that holds most of a page's text is never template.
 
 Character references are decoded, white space is one space, blocks are joined by one space.
 Null, empty and textless pages have an empty text. Pages without a readable host, and hosts
 of few pages, have no template to learn and are judged by what their elements say. A text that
-a host holds on many pages counts once, so copies don't make the place of the text look like
-template.
+a host holds on many pages counts once, also if only the marked article is the same, so copies
+don't make the place of the text look like template.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Set
 
 import pyarrow as pa
 import xxhash
@@ -69,7 +70,7 @@ def _holds_main(element: Element) -> bool:
     todo = [element]
     while todo:
         for child in todo.pop().elements():
-            if child.tag in _MAIN:
+            if child.tag in _MAIN and not _says_other(child, False):
                 return True
             todo.append(child)
     return False
@@ -80,54 +81,65 @@ def _step(element: Element) -> str:
     return f"{element.tag}.{'.'.join(sorted(names.split()))}"
 
 
+def _left_out(element: Element, in_article: bool) -> bool:
+    if element.tag in NEVER_TEXT:
+        return True
+    return _says_other(element, in_article) and (in_article or not _holds_main(element))
+
+
 class _Page:
     """The branches of a page that may be text, with their place in the site's tree."""
 
     def __init__(self, html: str):
-        root = parse(html)
-        articles = self._articles(root)
-        self.in_article = bool(articles)
-        self.tops = articles or [root]
-
-    def _articles(self, root: Element) -> list[Element]:
-        found, todo = [], [root]
-        while todo:
-            element = todo.pop()
-            if element.tag == "article" or element.tag == "main" and not _holds_main(element):
-                found.append(element)
-                continue
-            for child in reversed(element.elements()):
-                if child.tag not in NEVER_TEXT and (not _says_other(child, False) or _holds_main(child)):
-                    todo.append(child)
+        self.root = parse(html)
+        self.parents: dict[int, Element] = {}
+
+    def walk(self, skip: Set[int], kept: Set[int] = frozenset()) -> Iterator[tuple[int, Element, list[str], int]]:
+        """Every block branch, children first: its place, itself, its text in pieces and the
+        id of the marked article around it, or 0. Places in ``skip`` add nothing to the
+        branch around them, unless the element is one of ``kept``."""
+        stack = [(self.root, _place(0, self.root), iter(self.root.content), [], 0)]
+        while stack:
+            element, place, content, pieces, article = stack[-1]
+            child = next(content, None)
+            if isinstance(child, str):
+                pieces.append(child)
+            elif child is None:
+                stack.pop()
+                if element.tag not in INLINE:
+                    pieces.append(" ")
+                    yield place, element, pieces, article if article != id(element) else 0
+                if stack and (place not in skip or id(element) in kept):
+                    stack[-1][3].extend(pieces)
+            elif child.tag == "br" or child.tag == "hr":
+                pieces.append(" ")
+            elif not _left_out(child, bool(article)):
+                self.parents[id(child)] = element
+                start = [] if child.tag in INLINE else [" "]
+                marked = child.tag == "article" or child.tag == "main" and not _holds_main(child)
+                stack.append((child, _place(place, child), iter(child.content), start, article or marked and id(child)))
+
+    def _story(self) -> set[int]:
+        """The marked article that holds most of the page's text, with all that is around it."""
+        longest, size = None, 0
+        for _, element, pieces, article in self.walk(frozenset()):
+            if element.tag in _MAIN and not article or element is self.root:
+                length = len(_bare(pieces))
+                if element is not self.root and length > size:
+                    longest, size = element, length
+        found: set[int] = set()
+        while longest and 2 * size > length:
+            found.add(id(longest))
+            longest = self.parents.get(id(longest))
         return found
 
-    def walk(self, skip: frozenset[int] | set[int]) -> Iterator[tuple[int, Element, list[str]]]:
-        """Every block branch, children first: its place, itself and its text in pieces."""
-        for top in self.tops:
-            out: list[str] = []
-            stack = [(top, _place(0, top), iter(top.content), out)]
-            while stack:
-                element, place, content, pieces = stack[-1]
-                child = next(content, None)
-                if isinstance(child, str):
-                    pieces.append(child)
-                elif child is None:
-                    stack.pop()
-                    if element.tag not in INLINE:
-                        pieces.append(" ")
-                        yield place, element, pieces
-                    if stack and place not in skip:
-                        stack[-1][3].extend(pieces)
-                elif child.tag == "br" or child.tag == "hr":
-                    pieces.append(" ")
-                elif not _says_other(child, self.in_article):
-                    start = [] if child.tag in INLINE else [" "]
-                    stack.append((child, _place(place, child), iter(child.content), start))
+    def text(self, skip: Set[int]) -> str:
+        *_, (_, _, pieces, _) = self.walk(skip, self._story() if skip else frozenset())
+        return _bare(pieces)
+
 
-    def text(self, skip: set[int]) -> str:
-        tops = {id(t) for t in self.tops}
-        kept = ["".join(pieces) for _, element, pieces in self.walk(skip) if id(element) in tops]
-        return " ".join(" ".join(kept).split())
+def _bare(pieces: list[str]) -> str:
+    return " ".join("".join(pieces).split())
 
 
 def _place(parent: int, element: Element) -> int:
@@ -148,21 +160,18 @@ def unimportant_branches(
     def branches(pages: list[str | None]) -> list:
         out = []
         for html in pages:
-            page, parts, rows = _Page(html or ""), [], []
-            tops = {id(t) for t in page.tops}
-            for place, element, pieces in page.walk(frozenset()):
+            texts, parts = {}, defaultdict(list)
+            for place, element, pieces, article in _Page(html or "").walk(frozenset()):
                 shape = " ".join(_step(c) for c in element.elements() if c.tag not in INLINE)
-                text = " ".join("".join(pieces).split())
-                rows.append({"place": place, "shape": xxhash.xxh64_intdigest(shape) >> 1, "content": xxhash.xxh64_intdigest(text) >> 1})
-                if id(element) in tops:
-                    parts.append({"text": rows[-1]["content"], "branches": rows})
-                    rows = []
-            out.append(parts)
+                text = xxhash.xxh64_intdigest(_bare(pieces)) >> 1
+                parts[article].append({"place": place, "shape": xxhash.xxh64_intdigest(shape) >> 1, "content": text})
+                texts[id(element)] = texts[0] = text
+            out.append([{"text": texts[a], "article": a != 0, "branches": rows} for a, rows in parts.items()])
         return [out]
 
-    part = "struct<text: long, branches: array<struct<place: long, shape: long, content: long>>>"
+    part = "struct<text: long, article: boolean, branches: array<struct<place: long, shape: long, content: long>>>"
     seen = map_texts(pages, ["host"], "html", f"parts array<{part}>", branches).select("host", F.explode("parts").alias("part"))
-    seen = seen.groupBy("host", "part.text").agg(F.min("part.branches").alias("branches"))
+    seen = seen.groupBy("host", "part.text", "part.article").agg(F.min("part.branches").alias("branches"))
     values = F.array(
         *[F.struct(F.lit(k).alias("kind"), F.col(f"b.{k}").alias("value")) for k in ("shape", "content")]
     )

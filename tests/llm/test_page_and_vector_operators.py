@@ -36,6 +36,14 @@ def test_copies_on_a_site_do_not_make_its_texts_template(spark):
     assert all(t in got[i] for i, t in enumerate(texts))
 
 
+def test_a_story_beside_marked_teasers_is_the_text(spark):
+    card = '<article class="card">Read this too</article>'
+    rows = [(i, f"http://e.example/{i}", f"<div>Story {i} of many, told at length</div>{card}{card}") for i in range(30)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in site_style_tree.main_texts(pages, keep=["page_id"]).collect()}
+    assert got == {i: f"Story {i} of many, told at length" for i in range(30)}
+
+
 def test_revisits(spark):
     def at(day, second=0):
         return dt.datetime(2024, 1, day, 12, 0, second)
