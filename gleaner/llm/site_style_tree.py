@@ -7,7 +7,9 @@ sequence of child elements) and of its content (the text), whichever is larger:
 same everywhere is template, not text. Branches that say what they are, such as menus, forms,
 adverts and comments, have the importance 0 from the start. A page's text is what remains
 without its unimportant branches, inside and outside of elements marked as article. Such a
-mark only adds evidence: a marked branch that holds most of a page's text is never template.
+mark only adds evidence: a marked branch that holds most of a page's text is never template,
+and inside of an article, where a name such as "social" may be the subject, a name alone
+removes nothing that the site's tree finds important.
 
 Character references are decoded, white space is one space, blocks are joined by one space.
 Null, empty and textless pages have an empty text. Pages without a readable host, and hosts
@@ -49,20 +51,31 @@ OTHER_NAMES = frozenset(
 )
 _WORD = re.compile(r"[a-z]+")
 _MAIN = ("article", "main")
+_TITLED = ("section", "h1", "h2", "h3", "h4", "h5", "h6")
 
 
-def _says_other(element: Element, in_article: bool) -> bool:
-    """Whether an element's own name tells that it isn't article text."""
-    if element.tag in NEVER_TEXT or element.tag == "header" and not in_article:
-        return True
+def _is_other(element: Element, in_article: bool) -> bool:
+    """Whether an element's kind, role or state tells that it isn't article text."""
     a = element.attributes
-    if "hidden" in a or a.get("aria-hidden") == "true" or a.get("role", "").lower() in OTHER_ROLES:
-        return True
-    if element.tag in ("html", "body", "main") or not (a.get("class") or a.get("id")):
+    return (
+        element.tag in NEVER_TEXT
+        or element.tag == "header" and not in_article
+        or "hidden" in a
+        or a.get("aria-hidden") == "true"
+        or a.get("role", "").lower() in OTHER_ROLES
+    )
+
+
+def _named_other(element: Element, in_article: bool) -> bool:
+    """Whether an element's class or id tells that it isn't article text. The ids of an
+    article's sections and headings are made from its words and tell nothing."""
+    a = element.attributes
+    names = [a.get("class", ""), "" if in_article and element.tag in _TITLED else a.get("id", "")]
+    if element.tag in ("html", "body", "main") or not any(names):
         return False
-    names = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", f"{a.get('class', '')} {a.get('id', '')}").lower()
-    names = re.sub(r"\b(has|no|with|without)[-_]\S+", "", names)
-    words = set(_WORD.findall(names))
+    text = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", " ".join(names)).lower()
+    text = re.sub(r"\b(has|no|with|without)[-_]\S+", "", text)
+    words = set(_WORD.findall(text))
     return bool(words & OTHER_NAMES) or "header" in words and not in_article
 
 
@@ -70,7 +83,7 @@ def _holds_main(element: Element) -> bool:
     todo = [element]
     while todo:
         for child in todo.pop().elements():
-            if child.tag in _MAIN and not _says_other(child, False):
+            if child.tag in _MAIN and not _is_other(child, False) and not _named_other(child, False):
                 return True
             todo.append(child)
     return False
@@ -82,9 +95,9 @@ def _step(element: Element) -> str:
 
 
 def _left_out(element: Element, in_article: bool) -> bool:
-    if element.tag in NEVER_TEXT:
-        return True
-    return _says_other(element, in_article) and (in_article or not _holds_main(element))
+    if element.tag in NEVER_TEXT or in_article:
+        return _is_other(element, in_article)
+    return (_is_other(element, False) or _named_other(element, False)) and not _holds_main(element)
 
 
 class _Page:
@@ -94,13 +107,14 @@ class _Page:
         self.root = parse(html)
         self.parents: dict[int, Element] = {}
 
-    def walk(self, skip: Set[int], kept: Set[int] = frozenset()) -> Iterator[tuple[int, Element, list[str], int]]:
-        """Every block branch, children first: its place, itself, its text in pieces and the
-        id of the marked article around it, or 0. Places in ``skip`` add nothing to the
-        branch around them, unless the element is one of ``kept``."""
-        stack = [(self.root, _place(0, self.root), iter(self.root.content), [], 0)]
+    def walk(self, skip: Set[int] | None, kept: Set[int] = frozenset()) -> Iterator[tuple[int, Element, list[str], int]]:
+        """Every block branch and every one named like a menu or advert, children first: its
+        place, itself, its text in pieces and the id of the marked article around it, or 0.
+        Places in ``skip`` add nothing to the branch around them, unless the element is one
+        of ``kept``. Without a tree to tell, ``skip`` is None and the names decide."""
+        stack = [(self.root, _place(0, self.root), iter(self.root.content), [], 0, False)]
         while stack:
-            element, place, content, pieces, article = stack[-1]
+            element, place, content, pieces, article, named = stack[-1]
             child = next(content, None)
             if isinstance(child, str):
                 pieces.append(child)
@@ -108,8 +122,10 @@ class _Page:
                 stack.pop()
                 if element.tag not in INLINE:
                     pieces.append(" ")
+                if element.tag not in INLINE or named:
                     yield place, element, pieces, article if article != id(element) else 0
-                if stack and (place not in skip or id(element) in kept):
+                unimportant = named if skip is None else place in skip
+                if stack and (not unimportant or id(element) in kept):
                     stack[-1][3].extend(pieces)
             elif child.tag == "br" or child.tag == "hr":
                 pieces.append(" ")
@@ -117,12 +133,14 @@ class _Page:
                 self.parents[id(child)] = element
                 start = [] if child.tag in INLINE else [" "]
                 marked = child.tag == "article" or child.tag == "main" and not _holds_main(child)
-                stack.append((child, _place(place, child), iter(child.content), start, article or marked and id(child)))
+                named = bool(article) and _named_other(child, True)
+                inner = _place(place, child, child.attributes.get("id", "") if named else "")
+                stack.append((child, inner, iter(child.content), start, article or marked and id(child), named))
 
     def _story(self) -> set[int]:
         """The marked article that holds most of the page's text, with all that is around it."""
         longest, size = None, 0
-        for _, element, pieces, article in self.walk(frozenset()):
+        for _, element, pieces, article in self.walk(None):
             if element.tag in _MAIN and not article or element is self.root:
                 length = len(_bare(pieces))
                 if element is not self.root and length > size:
@@ -133,7 +151,7 @@ class _Page:
             longest = self.parents.get(id(longest))
         return found
 
-    def text(self, skip: Set[int]) -> str:
+    def text(self, skip: Set[int] | None) -> str:
         *_, (_, _, pieces, _) = self.walk(skip, self._story() if skip else frozenset())
         return _bare(pieces)
 
@@ -142,8 +160,11 @@ def _bare(pieces: list[str]) -> str:
     return " ".join("".join(pieces).split())
 
 
-def _place(parent: int, element: Element) -> int:
-    return xxhash.xxh64_intdigest(f"{parent} {_step(element)}") >> 1
+def _place(parent: int, element: Element, name: str = "") -> int:
+    return xxhash.xxh64_intdigest(f"{parent} {_step(element)} {re.sub(r'[0-9]+', '', name)}") >> 1
+
+
+_ROOT = _place(0, Element("", {}))
 
 
 def host(url: Column) -> Column:
@@ -155,13 +176,14 @@ def host(url: Column) -> Column:
 def unimportant_branches(
     pages: DataFrame, *, min_pages: int = MIN_PAGES, min_importance: float = MIN_IMPORTANCE
 ) -> DataFrame:
-    """``host, places``: the template branches of each host, from ``host, html``."""
+    """``host, places``: the template branches, maybe none, of each host that has at least
+    ``min_pages`` different pages, from ``host, html``."""
 
     def branches(pages: list[str | None]) -> list:
         out = []
         for html in pages:
             texts, parts = {}, defaultdict(list)
-            for place, element, pieces, article in _Page(html or "").walk(frozenset()):
+            for place, element, pieces, article in _Page(html or "").walk(None):
                 shape = " ".join(_step(c) for c in element.elements() if c.tag not in INLINE)
                 text = xxhash.xxh64_intdigest(_bare(pieces)) >> 1
                 parts[article].append({"place": place, "shape": xxhash.xxh64_intdigest(shape) >> 1, "content": text})
@@ -183,8 +205,12 @@ def unimportant_branches(
         total.alias("n"), (entropy / F.greatest(F.log(total), F.lit(1e-9))).alias("importance")
     )
     low = nodes.groupBy("host", "place").agg(F.max("importance").alias("importance"), F.max("n").alias("n"))
-    low = low.where((F.col("n") >= min_pages) & (F.col("importance") < min_importance))
-    return low.groupBy("host").agg(F.collect_set("place").alias("places"))
+    template = (F.col("n") >= min_pages) & (F.col("importance") < min_importance)
+    hosts = low.groupBy("host").agg(
+        F.collect_set(F.when(template, F.col("place"))).alias("places"),
+        F.max(F.when(F.col("place") == _ROOT, F.col("n"))).alias("pages"),
+    )
+    return hosts.where(F.col("pages") >= min_pages).select("host", "places")
 
 
 def main_texts(pages: DataFrame, *, keep: list[str], url: str = "url", html: str = "html", **options) -> DataFrame:
@@ -196,7 +222,7 @@ def main_texts(pages: DataFrame, *, keep: list[str], url: str = "url", html: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sources, skipped = batch.column(1).to_pylist(), batch.column(2).to_pylist()
-            texts = [_Page(s or "").text(set(p or ())) for s, p in zip(sources, skipped, strict=True)]
+            texts = [_Page(s or "").text(None if p is None else set(p)) for s, p in zip(sources, skipped, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["kept", "text"])
 
     source = rows.select("kept", "html", "places")

@@ -44,6 +44,17 @@ def test_a_story_beside_marked_teasers_is_the_text(spark):
     assert got == {i: f"Story {i} of many, told at length" for i in range(30)}
 
 
+def test_names_inside_an_article_remove_no_important_text(spark):
+    def page(i):
+        return f"""<article><h2 id="search-methods">Methods {i}</h2><section id="related-work">Work {i}</section>
+          <div class="social">Impact {i}</div><div class="share">Send to friends</div></article>"""
+
+    rows = [(i, f"http://f.example/{i}", page(i)) for i in range(30)] + [(30, "http://g.example/", page(30))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in site_style_tree.main_texts(pages, keep=["page_id"]).collect()}
+    assert got == {i: f"Methods {i} Work {i} Impact {i}" for i in range(30)} | {30: "Methods 30 Work 30"}
+
+
 def test_revisits(spark):
     def at(day, second=0):
         return dt.datetime(2024, 1, day, 12, 0, second)
