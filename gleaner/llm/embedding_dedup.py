@@ -3,8 +3,10 @@
 Vectors are compared with those of the same label only. Equal vectors count once, with their
 number. Each label's vectors are dealt over shards of bounded size, and every shard gets a
 hierarchical navigable small-world graph. Every vector then searches every shard of its
-label, each pair of shards in a task of its own. An audit compares a part of the searches with
-exhaustive ones; the beam doubles until the audit finds nearly all true neighbours. A vector
+label, each pair of shards in a task of its own. An audit first compares a part of the searches
+with exhaustive ones; the beam doubles until nearly all nearest neighbours are found, however
+far they are, so that the search is also tested where nothing is linked. Where only a wide
+beam would do, all vectors are compared, which then takes less time. A vector
 whose whole beam is near it may have more neighbours than the beam holds, so it is compared
 with the whole shard. Cosines are verified in double precision.
 
@@ -72,33 +74,50 @@ _INDEX_DDL = (
 )
 
 
-def near_pairs(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, threshold: float, beam: int = BEAM) -> np.ndarray:
-    """``[query, node]`` for all pairs found with a cosine of at least ``threshold``."""
+def _tested_beam(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, threshold: float, beam: int) -> int | None:
+    """The first of ``beam``, its double and so on with which a part of the queries find
+    their nearest node and those at ``threshold``, not counting themselves; None if that
+    takes a beam so wide that comparing all is faster."""
     n = len(queries)
     audited = np.unique(np.linspace(0, n - 1, min(AUDITED, n)).astype(np.int64))
-    truth = queries[audited] @ exact.T >= threshold
-    while True:
-        beam = min(beam, len(exact))
-        found = []
-        for at in range(0, n, BATCH):
-            part = queries[at : at + BATCH]
+    cosines = queries[audited] @ exact.T
+    row = np.arange(len(audited))
+    if queries is exact:
+        cosines[row, audited] = -np.inf
+    nearest = cosines.argmax(axis=1)
+    linked = cosines >= threshold
+    widest = max(beam, len(exact) // 16)
+    while beam <= min(widest, len(exact)):
+        ids, near = graph.search(queries[audited].astype(np.float32), beam)
+        seen = np.zeros(cosines.shape, dtype=bool)
+        hit, column = np.nonzero(ids >= 0)
+        seen[hit, ids[hit, column]] = True
+        seen[near[:, -1] >= threshold - 1e-4] = True
+        if seen[row, nearest].sum() >= RECALL * len(row) and (seen & linked).sum() >= RECALL * linked.sum():
+            return beam
+        beam *= 2
+    return None
+
+
+def near_pairs(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, threshold: float, beam: int = BEAM) -> np.ndarray:
+    """``[query, node]`` for all pairs found with a cosine of at least ``threshold``."""
+    beam = _tested_beam(graph, exact, queries, threshold, beam)
+    found = []
+    for at in range(0, len(queries), BATCH):
+        part = queries[at : at + BATCH]
+        full = np.ones(len(part), dtype=bool)
+        if beam:
             ids, near = graph.search(part.astype(np.float32), beam)
             full = near[:, -1] >= threshold - 1e-4
             row, column = np.nonzero((near >= threshold - 1e-4) & ~full[:, None])
             node = ids[row, column]
             right = np.einsum("ij,ij->i", part[row], exact[node]) >= threshold
             found.append(np.column_stack((row[right] + at, node[right])))
-            for first in range(0, int(full.sum()), 64):
-                some = np.flatnonzero(full)[first : first + 64]
-                row, node = np.nonzero(part[some] @ exact.T >= threshold)
-                found.append(np.column_stack((some[row] + at, node)))
-        pairs = np.concatenate(found)
-        seen = np.zeros(truth.shape, dtype=bool)
-        mine = np.isin(pairs[:, 0], audited)
-        seen[np.searchsorted(audited, pairs[mine, 0]), pairs[mine, 1]] = True
-        if beam == len(exact) or (seen & truth).sum() >= RECALL * truth.sum():
-            return pairs
-        beam *= 2
+        for first in range(0, int(full.sum()), 64):
+            some = np.flatnonzero(full)[first : first + 64]
+            row, node = np.nonzero(part[some] @ exact.T >= threshold)
+            found.append(np.column_stack((some[row] + at, node)))
+    return np.concatenate(found)
 
 
 def _search(threshold: float):

@@ -107,3 +107,18 @@ def test_near_embeddings_equal_brute_force(spark):
     links = sum(w[0] for w in want.values())
     assert 0.98 * links <= sum(g[0] for g in got.values()) <= links
     assert sum(got[i][1] == want[i][1] for i in want) >= 0.98 * len(want)
+
+
+def test_a_search_is_tested_where_links_are_rare():
+    class FirstNodes:
+        """A poor graph, whose search sees no more than the first nodes."""
+
+        def search(self, queries, beam):
+            near = queries @ nodes[:beam].T
+            ids = np.argsort(-near, axis=1)
+            return ids, np.take_along_axis(near, ids, axis=1)
+
+    random = np.random.default_rng(6)
+    nodes, queries = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in random.normal(size=(2, 1000, 32)))
+    queries[550] = nodes[900]
+    assert embedding_dedup.near_pairs(FirstNodes(), nodes, queries, 0.93).tolist() == [[550, 900]]
