@@ -5,19 +5,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleaner.llm import (
     byte_bpe,
     decontamination,
     embedding_dedup,
+    entropy_balance,
     jaccard_join,
     language_id,
     line_spread,
     quality,
     site_style_tree,
     toxicity,
+    whitening,
 )
 
 
@@ -103,3 +105,40 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page and its length in characters."""
     found = site_style_tree.main_texts(_table(spark, folder, "pages"), keep=["page_id", "url"])
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix takes of every document if the sources, in the order of their
+    names, weigh 1, 2, 3, 1, 2, 3 and so on."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
+    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
+    weights = docs.select("source").distinct().select("source", ((place - 1) % 3 + 1).alias("weight"))
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return entropy_balance.balance(docs, weights).select("doc_id", "size", "source_size", "target", taken, "copies")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight strongest whitened components of every embedding.
+
+    Entries are rounded down to 1024ths and counted from -100000 of them, as whole numbers
+    whose sums are exact in any order. ``deviation`` is the squared distance from the mean
+    times the squared number of vectors; null if it is too large for a 64-bit integer.
+    """
+    vectors = whitening.usable(_table(spark, folder, "embeddings"), "embedding")
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100000)
+    found = whitening.whiten(vectors.select("vec_id", whole.alias("whole")), column="whole")
+    n = F.lit(found.count).cast("long")
+    sums = F.array(*[F.lit(int(s)).cast("long") for s in found.sums])
+    apart = F.zip_with("whole", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda a, d: F.try_add(a, F.try_multiply(d, d)))
+    rows = found.rows.select("vec_id", deviation.alias("deviation"), F.posexplode("components").alias("at", "whitened"))
+    explained = F.array(*[F.lit(float(e)) for e in found.explained]).cast("array<double>")
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(found.identity_error).alias("identity_error"),
+    )
