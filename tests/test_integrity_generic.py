@@ -53,14 +53,16 @@ def test_orphan_count_matches_rows(spark, data_dir):
         assert orphan_count(child, col, parent, pcol, small_child=True).first()["n"] == expected
 
 
-def test_orphan_rows_above_the_broadcast_bound(spark, data_dir, monkeypatch):
-    import gleaner.operators.integrity as integrity
+def test_orphan_rows_without_broadcasts(spark, data_dir):
     from gleaner.tables import load_tables
 
     t = load_tables(spark, os.path.join(data_dir, "odd"))
-    want = orphans(t.claims, "food_id", t.food_listings, "food_id")
-    monkeypatch.setattr(integrity, "BROADCAST_VALUES_LIMIT", 0)
-    got = integrity.orphan_rows(t.claims, "food_id", t.food_listings, "food_id")
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    small = integrity.orphan_rows(t.claims, "food_id", t.food_listings, "food_id", small_child=True)
-    assert small.count() == want.count()
+    want = sorted(map(tuple, orphans(t.claims, "food_id", t.food_listings, "food_id").collect()), key=str)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for small in (False, True):
+            got = orphans(t.claims, "food_id", t.food_listings, "food_id", small_child=small).collect()
+            assert sorted(map(tuple, got), key=str) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
