@@ -6,11 +6,14 @@ estimate is near the threshold are counted exactly. A line of a few words may tu
 many sites by chance, one of ``LONG_LINE`` words cannot: long lines have a lower threshold.
 All of it is DataFrame operations.
 
-Lines are compared without white space around them. A text that consists mostly of widely
-shared lines is itself a copy, not an original with boilerplate: it stays whole, and is a
-matter for document deduplication. Blank lines, null texts and rows without a site have no
-lines to compare; null and empty texts come back as they are. Repeated rows count once per
-site, since only distinct sites matter.
+A document that was copied to many sites is not boilerplate. Copies have the rest of their text
+in common, too, pages that only share a notice do not. So sites count once for each rest of a
+text, known by the least hash of its groups of three words, which few edits change. A line with
+less than one rest for every ``1 / MIN_RESTS`` texts belongs to copies and stays.
+
+Lines are compared without white space around them. Blank lines, null texts and rows without a
+site have no lines to compare; null and empty texts come back as they are. Texts that consist of
+one line are alike in having no rest. Repeated rows count as one text.
 """
 
 from __future__ import annotations
@@ -23,14 +26,15 @@ from gleaner.llm.tables import let, stored
 MIN_SITES = 10
 LONG_LINE = 50
 MIN_SITES_LONG = 3
-MAX_REMOVED = 0.5
+MIN_RESTS = 0.25
 SKETCH_BITS = 10
+WHITE_SPACE = " \t\r\u000b\f\u00a0\u3000"
 
 
 def _key(line: Column) -> Column:
     """Two independent 64-bit hashes of the trimmed line; null for a blank one."""
     return let(
-        F.trim(line),
+        F.btrim(line, F.lit(WHITE_SPACE)),
         lambda bare: F.when(
             bare != "",
             F.struct(F.xxhash64(bare).alias("h1"), F.xxhash64(F.lit(1), bare).alias("h2")),
@@ -42,16 +46,17 @@ def _keys(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), _key)
 
 
-def spread_lines(
-    docs: DataFrame,
-    *,
-    text: str = "text",
-    site: str = "source",
-    min_sites: int = MIN_SITES,
-    min_sites_long: int = MIN_SITES_LONG,
-) -> DataFrame:
-    """``h1, h2, sites``: the lines on at least ``min_sites`` sites, by their hashes; for
-    lines of :data:`LONG_LINE` words or more, on at least ``min_sites_long``."""
+def _mark(line: Column) -> Column:
+    """The least hash of three successive words of a line; null for a blank one."""
+    words = F.split(F.btrim(line, F.lit(WHITE_SPACE)), "[ \t]+")
+    hashes = let(
+        words, lambda w: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
+    )
+    return F.when(F.btrim(line, F.lit(WHITE_SPACE)) != "", F.array_min(hashes))
+
+
+def _on_many_sites(docs: DataFrame, text: str, site: str, min_sites: int, min_sites_long: int) -> DataFrame:
+    """``h1, h2, needed``: lines on as many sites as they need to count as widely shared."""
     lines = (
         docs.where(F.col(site).isNotNull())
         .select(F.col(site).alias("site"), F.explode(F.split(text, "\n")).alias("line"))
@@ -76,7 +81,42 @@ def spread_lines(
         .agg(F.count("*").alias("sites"))
         .where("sites >= needed")
     )
-    return sketched.where(F.col("sites") > high).select(*key, "sites").unionByName(exact.select(*key, "sites"))
+    return sketched.where(F.col("sites") > high).select(*key, "needed").unionByName(exact.select(*key, "needed"))
+
+
+def spread_lines(
+    docs: DataFrame,
+    *,
+    text: str = "text",
+    site: str = "source",
+    min_sites: int = MIN_SITES,
+    min_sites_long: int = MIN_SITES_LONG,
+) -> DataFrame:
+    """``h1, h2, sites``: the lines that at least ``min_sites`` sites share in different texts,
+    by their hashes; for lines of :data:`LONG_LINE` words or more, ``min_sites_long``."""
+    common = stored(_on_many_sites(docs, text, site, min_sites, min_sites_long), "common-lines")
+    marked = F.transform(F.split(text, "\n"), lambda x: F.struct(_key(x).alias("k"), _mark(x).alias("mark")))
+    marked = F.filter(marked, lambda x: x["k"].isNotNull())
+    rows = (
+        docs.where(F.col(site).isNotNull() & F.col(text).isNotNull())
+        .select(F.col(site).alias("site"), F.xxhash64(text).alias("text"), marked.alias("lines"))
+        .withColumn("marks", F.slice(F.array_sort(F.array_distinct("lines.mark")), 1, 2))
+        .select("site", "text", "marks", F.explode("lines").alias("line"))
+        .select("line.k.h1", "line.k.h2", "site", "text", "marks", "line.mark")
+    )
+    first, second = F.get("marks", F.lit(0)), F.get("marks", F.lit(1))
+    rest = F.when(F.col("mark") == first, second).otherwise(first)
+    shared = rows.join(common, ["h1", "h2"]).withColumn("rest", rest)
+    key = ["h1", "h2", "needed"]
+    texts = shared.groupBy(*key, "rest", "text").agg(F.min("site").alias("site"))
+    rests = texts.groupBy(*key, "rest").agg(F.min("site").alias("site"), F.count("*").alias("texts"))
+    sites = rests.groupBy(*key, "site").agg(F.sum("texts").alias("texts"), F.count("*").alias("rests"))
+    found = sites.groupBy(*key).agg(
+        F.count("*").alias("sites"), F.sum("texts").alias("texts"), F.sum("rests").alias("rests")
+    )
+    return found.where((F.col("sites") >= F.col("needed")) & (F.col("rests") >= F.col("texts") * MIN_RESTS)).select(
+        "h1", "h2", "sites"
+    )
 
 
 def remove_spread_lines(
@@ -87,12 +127,11 @@ def remove_spread_lines(
     site: str = "source",
     min_sites: int = MIN_SITES,
     min_sites_long: int = MIN_SITES_LONG,
-    max_removed: float = MAX_REMOVED,
 ) -> DataFrame:
     """``docs`` with widely shared lines taken out of ``text``; all columns and rows stay.
 
-    A text of which more than the share ``max_removed`` of the characters would go stays
-    as it is.
+    Documents and their lines to remove are merged by ``doc_id`` at every size, so that the
+    plan does not change once the lines no longer fit into a broadcast.
     """
     lines = stored(
         spread_lines(docs, text=text, site=site, min_sites=min_sites, min_sites_long=min_sites_long),
@@ -108,13 +147,9 @@ def remove_spread_lines(
     )
     hit = stored(hit, "documents-with-spread-lines")
 
-    def clean(hit_lines: Column) -> Column:
-        left = F.filter(
-            F.split(F.col(text), "\n"), lambda x: ~F.coalesce(F.array_contains(hit_lines, _key(x)), F.lit(False))
-        )
-        least = F.length(text) * (1 - max_removed)
-        return let(F.array_join(left, "\n"), lambda x: F.when(F.length(x) >= least, x).otherwise(F.col(text)))
-
-    joined = docs.join(hit, docs[doc_id].eqNullSafe(hit["hit_id"]), "left")
-    new = F.when(F.col("hit_lines").isNull(), F.col(text)).otherwise(clean(F.col("hit_lines")))
+    left = F.filter(
+        F.split(F.col(text), "\n"), lambda x: ~F.coalesce(F.array_contains(F.col("hit_lines"), _key(x)), F.lit(False))
+    )
+    joined = docs.join(hit.hint("merge"), docs[doc_id].eqNullSafe(hit["hit_id"]), "left")
+    new = F.when(F.col("hit_lines").isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
     return joined.withColumn(text, new).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -175,15 +175,17 @@ def map_texts(
 ) -> DataFrame:
     """The columns ``keep`` of ``docs`` and those of the DDL schema ``new``, which ``body``
     computes from a list of texts, as one array or list per new column. A new column takes
-    the place of a kept one of its name."""
-    source = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept"), F.col(f"`{text}`").alias("text"))
+    the place of a kept one of its name. A text that is kept is sent to Python once."""
+    kept = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept")
+    source = docs.select(kept) if text in keep else docs.select(kept, F.col(f"`{text}`").alias("text"))
     added = StructType.fromDDL(new)
     schema = StructType([source.schema["kept"], *added.fields])
     types = [to_arrow_type(f.dataType) for f in added.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
-            columns = body(_values(batch.column(1)))
+            texts = batch.column(0).field(keep.index(text)) if text in keep else batch.column(1)
+            columns = body(_values(texts))
             arrays = [_column(c, t) for c, t in zip(columns, types, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=schema.names)
 

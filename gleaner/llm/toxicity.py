@@ -1,15 +1,19 @@
 """Toxic passages: maximum-scoring segments of token log-odds.
 
-A word is represented by its beginnings of three to eight letters, so that inflected and
-compound forms share evidence. A bounded sample of labelled texts tells how much more often
-each beginning occurs in toxic texts than in others; counts over the whole corpus serve as
-a Dirichlet prior, which keeps rare beginnings from looking telling. Each word then scores
-the log-odds of its most telling beginning, all other words a small penalty, and one linear
-scan finds every maximal segment: a passage that no extension or cut would make score more.
+A word is represented by parts: its beginnings of three to eight letters, so that inflected
+forms share evidence, or the whole word if it is shorter. Longer runs of letters, compounds or
+clauses of a script without spaces, are also represented by the groups of letters at every
+place inside. A bounded sample of labelled texts tells how much more often each part occurs in
+toxic texts than in others; counts over the whole corpus serve as a Dirichlet prior, which
+keeps rare parts from looking telling. Each word then scores the log-odds of its most telling
+part, all other words a small penalty, and one linear scan finds every maximal segment: a
+passage that no extension or cut would make score more.
 
 Long texts reach high scores by chance. The best scores of clean texts follow an extreme-value
 distribution whose parameters give each passage's score in excess of what a text of that
 length yields anyway. The sum of the excesses becomes a probability by logistic regression.
+Both are learned from texts that the log-odds were not taken from; the final log-odds then use
+all of the sample.
 
 Null and empty texts have no passages and score what such texts deserve: the lowest
 probability. A word repeated directly counts once. Without labels of both kinds nothing is
@@ -29,6 +33,7 @@ from gleaner.llm import text_arrays
 from gleaner.llm.tables import map_texts, sample_of, summed
 
 BEGINNINGS = range(3, 9)
+INSIDE = (2, 4, 6)
 SAMPLE = 12000
 MIN_TEXTS = 4
 MIN_Z = 3.0
@@ -40,7 +45,7 @@ _SLOTS = 1 << 22
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Telling word beginnings, by the sorted hashes ``units``, with their ``scores``."""
+    """Telling parts of words, by the sorted hashes ``units``, with their ``scores``."""
 
     units: np.ndarray
     scores: np.ndarray
@@ -76,20 +81,32 @@ class _Lookup:
         return may[real], at[real]
 
 
+def _places_inside(starts: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``count`` places of each run of letters, with the number of the run."""
+    run = np.repeat(np.arange(len(starts)), count)
+    return run, starts[run] + np.arange(len(run)) - (np.cumsum(count) - count)[run]
+
+
 def _word_blocks(
     texts: list[str | None],
 ) -> Iterator[tuple[text_arrays.Block, text_arrays.Tokens, list[tuple[np.ndarray, np.ndarray]]]]:
-    """Blocks, their words, and for each length of beginning the words that have it with
+    """Blocks, their words, and for each kind of part the words that have one, in order, with
     its hash."""
     for block in text_arrays.blocks([(t or "").lower() for t in texts]):
         hasher = text_arrays.Hasher(block.codes)
         found = text_arrays.tokens(block, hasher=hasher)
         length = found.ends - found.starts
-        units = []
+        short = np.flatnonzero(length < BEGINNINGS[0])
+        # a short word is not the same as its letters inside another
+        units = [(short, ~found.hashes[short])]
         for k in BEGINNINGS:
             words = np.flatnonzero(length >= k)
             starts = found.starts[words]
             units.append((words, hasher.spans(starts, starts + k)))
+        long = np.flatnonzero(length > BEGINNINGS[-1])
+        for k in INSIDE:
+            run, starts = _places_inside(found.starts[long], length[long] - k + 1)
+            units.append((long[run], hasher.spans(starts, starts + k)))
         yield block, found, units
 
 
@@ -132,7 +149,8 @@ def segments(texts: list[str | None], lexicon: Lexicon) -> tuple[list[list[Segme
             for words, hashes in units:
                 known, at = lookup(hashes)
                 np.maximum.at(score, words[known], lexicon.scores[at])
-            score[1:][found.hashes[1:] == found.hashes[:-1]] = 0
+            same = (found.hashes[1:] == found.hashes[:-1]) & (found.texts[1:] == found.texts[:-1])
+            score[1:][same] = 0
             places = np.flatnonzero(score)
             pieces = found.texts[places]
             for place, piece, value in zip(places.tolist(), pieces.tolist(), score[places].tolist(), strict=True):
@@ -152,8 +170,8 @@ def _earlier(block: text_arrays.Block, piece: int, cut: np.ndarray) -> int:
     return int(cut[piece] - cut[first])
 
 
-def _unit_counts(texts: list[str | None], toxic: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the word beginnings of labelled texts, once per text, with the label."""
+def _unit_counts(texts: list[str | None], kinds: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the parts of words of labelled texts, once per text, with its kind."""
     per_text: list[list[np.ndarray]] = [[] for _ in texts]
     for block, found, units in _word_blocks(texts):
         for words, hashes in units:
@@ -161,53 +179,70 @@ def _unit_counts(texts: list[str | None], toxic: list[int]) -> tuple[np.ndarray,
             for i, owner in enumerate(block.owners):
                 per_text[owner].append(hashes[cut[i] : cut[i + 1]])
     unique = [np.unique(np.concatenate(h)) if h else np.zeros(0, np.uint64) for h in per_text]
-    label = np.repeat(np.array(toxic, dtype=np.int64), [len(u) for u in unique])
-    return np.concatenate(unique or [np.zeros(0, np.uint64)]), label
+    kind = np.repeat(np.array(kinds, dtype=np.int64), [len(u) for u in unique])
+    return np.concatenate(unique or [np.zeros(0, np.uint64)]), kind
+
+
+_KINDS = ["clean", "toxic", "clean_held", "toxic_held"]
 
 
 def _labelled_units(rows: DataFrame) -> DataFrame:
-    """``unit, toxic, clean``: the number of labelled texts of each kind with the unit."""
+    """``unit`` and, for each of :data:`_KINDS`, the number of labelled texts with the unit."""
 
     def run(batches):
         import pyarrow as pa
 
         for batch in batches:
-            hashes, label = _unit_counts(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+            hashes, kind = _unit_counts(batch.column(0).to_pylist(), batch.column(1).to_pylist())
             unit, at = np.unique(hashes, return_inverse=True)
-            toxic = np.bincount(at, weights=label, minlength=len(unit)).astype(np.int64)
-            both = np.bincount(at, minlength=len(unit)).astype(np.int64)
+            counts = np.bincount(at * len(_KINDS) + kind, minlength=len(unit) * len(_KINDS)).reshape(len(unit), -1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(unit.view(np.int64)), pa.array(toxic), pa.array(both - toxic)],
-                names=["unit", "toxic", "clean"],
+                [pa.array(unit.view(np.int64)), *(pa.array(c.astype(np.int64)) for c in counts.T)],
+                names=["unit", *_KINDS],
             )
 
-    parts = rows.select("text", "toxic").mapInArrow(run, "unit long, toxic long, clean long")
-    return parts.groupBy("unit").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    parts = rows.select("text", (F.col("toxic") + 2 * F.col("held").cast("int")).alias("kind")).mapInArrow(
+        run, "unit long, " + ", ".join(f"{k} long" for k in _KINDS)
+    )
+    return parts.groupBy("unit").agg(*[F.sum(k).alias(k) for k in _KINDS])
 
 
-def learn_lexicon(docs: DataFrame, text: str, labelled: DataFrame, prior: float = 20.0) -> Lexicon:
-    """Telling word beginnings from ``labelled`` (``text, toxic``), with a prior worth
-    ``prior`` texts spread over the beginnings as all of ``docs`` use them."""
-    kinds = {r[0]: r[1] for r in labelled.groupBy("toxic").count().collect()}
-    n1, n0 = kinds.get(1, 0), kinds.get(0, 0)
+def _odds(units: np.ndarray, y: np.ndarray, n: np.ndarray, used: np.ndarray, prior: float) -> Lexicon:
+    """The telling ones of ``units``, which ``y`` of ``n`` clean and toxic texts have."""
+    a = prior * (1 - np.exp(-used)) + 0.01
+    (y0, y1), (n0, n1) = y, n
+    odds = np.log((y1 + a) / (n1 + prior - y1 - a)) - np.log((y0 + a) / (n0 + prior - y0 - a))
+    z = odds / np.sqrt(1 / (y1 + a) + 1 / (y0 + a))
+    kept = (y1 >= MIN_TEXTS) & (z > MIN_Z) & (odds > MIN_ODDS)
+    return Lexicon(units[kept], odds[kept], PENALTY)
+
+
+def learn_lexicons(docs: DataFrame, text: str, labelled: DataFrame, prior: float = 20.0) -> tuple[Lexicon, Lexicon]:
+    """Telling parts of words from those ``labelled`` (``text, toxic, held``) that are not held
+    back, and from all, with a prior worth ``prior`` texts spread over the parts as all of
+    ``docs`` use them."""
+    texts = {(r[0], r[1]): r[2] for r in labelled.groupBy("held", "toxic").count().collect()}
+    fit = np.array([texts.get((False, 0), 0), texts.get((False, 1), 0)])
+    every = fit + [texts.get((True, 0), 0), texts.get((True, 1), 0)]
     nothing = Lexicon(np.zeros(0, np.uint64), np.zeros(0), 1.0)
-    if not n1 or not n0:
-        return nothing
-    table = _labelled_units(labelled).where((F.col("toxic") >= MIN_TEXTS) & (F.col("toxic") * n0 > F.col("clean") * n1))
-    table = table.toPandas()
+    if not fit.all():
+        return nothing, nothing
+    toxic, clean = F.col("toxic") + F.col("toxic_held"), F.col("clean") + F.col("clean_held")
+    more_often = toxic * int(every[0]) > clean * int(every[1])
+    table = _labelled_units(labelled).where((toxic >= MIN_TEXTS) & more_often).toPandas()
     if not len(table):
-        return nothing
+        return nothing, nothing
     units = table["unit"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(units)
-    units, y1, y0 = units[order], table["toxic"].to_numpy()[order], table["clean"].to_numpy()[order]
+    units, table = units[order], table.iloc[order]
 
     def count(batches: Iterator[list[str | None]]) -> list:
         lookup = _Lookup(units)
         seen = np.zeros(len(units) + 2, dtype=np.int64)
         for texts in batches:
             seen[-1] += len(texts)
-            for _, found, beginnings in _word_blocks(texts):
-                for _, hashes in beginnings:
+            for _, found, parts in _word_blocks(texts):
+                for _, hashes in parts:
                     seen += np.bincount(lookup(hashes)[1], minlength=len(seen))
         used = np.flatnonzero(seen)
         return [used, seen[used]]
@@ -215,12 +250,9 @@ def learn_lexicon(docs: DataFrame, text: str, labelled: DataFrame, prior: float
     corpus = summed(docs, text, "slot int, n long", count).groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     seen = np.zeros(len(units) + 2)
     seen[corpus["slot"]] = corpus["n"]
-    per_text = seen[:-2] / max(seen[-1], 1)
-    a = prior * (1 - np.exp(-per_text)) + 0.01
-    odds = np.log((y1 + a) / (n1 + prior - y1 - a)) - np.log((y0 + a) / (n0 + prior - y0 - a))
-    z = odds / np.sqrt(1 / (y1 + a) + 1 / (y0 + a))
-    kept = (z > MIN_Z) & (odds > MIN_ODDS)
-    return Lexicon(units[kept], odds[kept], PENALTY)
+    used = seen[:-2] / max(seen[-1], 1)
+    fitted, held = table[["clean", "toxic"]].to_numpy().T, table[["clean_held", "toxic_held"]].to_numpy().T
+    return _odds(units, fitted, fit, used, prior), _odds(units, fitted + held, every, used, prior)
 
 
 def _extreme_values(best: np.ndarray, words: np.ndarray) -> tuple[float, float]:
@@ -263,18 +295,18 @@ def train(
     sample: int = SAMPLE,
 ) -> ToxicityModel:
     """Learn from about ``sample`` rows of ``labels``, whose column ``label`` is 1 for
-    toxic texts and 0 for others: two thirds for the lexicon, one third to calibrate."""
+    toxic texts and 0 for others: a third of them to calibrate."""
     known = labels.where(F.col(label).isin(0, 1)).groupBy(doc_id).agg(F.max(label).cast("int").alias("toxic"))
     chosen = F.broadcast(sample_of(known, doc_id, sample))
     rows = docs.select(F.col(doc_id), F.col(text).alias("text")).join(chosen, doc_id)
-    third = F.pmod(F.xxhash64(F.col(doc_id), F.lit(5)), F.lit(3))
-    lexicon = learn_lexicon(docs, text, rows.where(third != 0).select("text", "toxic"))
+    rows = rows.withColumn("held", F.pmod(F.xxhash64(F.col(doc_id), F.lit(5)), F.lit(3)) == 0)
+    first, lexicon = learn_lexicons(docs, text, rows)
 
     def measure(texts: list[str | None]) -> list:
-        found, words = segments(texts, lexicon)
+        found, words = segments(texts, first)
         return [words, [[float(s[2]) for s in f] for f in found]]
 
-    held = map_texts(rows.where(third == 0), ["toxic"], "text", "words long, scores array<double>", measure).collect()
+    held = map_texts(rows.where("held"), ["toxic"], "text", "words long, scores array<double>", measure).collect()
     y = np.array([r[0] for r in held], dtype=np.float64)
     if not y.any() or y.all():
         return ToxicityModel(lexicon, 1.0, 1e-4, -3.0, 1.0)

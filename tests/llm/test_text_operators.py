@@ -93,13 +93,14 @@ def test_similar_groups_equal_brute_force(spark):
 def test_lines_of_many_sites_go_and_copies_stay(spark):
     own = [" ".join(words(i, 30)) for i in range(24)]
     long = " ".join(words(99, 60))
-    texts = [f"{t}\n  Read our terms\n{t[::-1]}" for t in own] + [f"{own[0]}{i}\n{long}\n{own[1]}{own[2]}{i}" for i in range(3)]
+    texts = [f"{t}\n  Read our terms\n{t[::-1]}" for t in own] + [f"{own[i]}{i}\n{long}\n{own[i + 3]}{i}" for i in range(3)]
     texts += ["Read our terms", *ODD]
     docs = frame(spark, texts)
     cleaned = line_spread.remove_spread_lines(docs)
     assert cleaned.columns == docs.columns
     got = {r["doc_id"]: r["text"] for r in cleaned.collect()}
-    want = [f"{t}\n{t[::-1]}" for t in own] + [f"{own[0]}{i}\n{own[1]}{own[2]}{i}" for i in range(3)] + texts[27:]
+    want = [f"{t}\n{t[::-1]}" for t in own] + [f"{own[i]}{i}\n{own[i + 3]}{i}" for i in range(3)]
+    want += ["", *texts[28:]]
     assert got == dict(enumerate(want))
 
 
