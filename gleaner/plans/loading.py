@@ -34,7 +34,8 @@ from ..operators.conform import conform
 from ..operators.integrity import keys_found_in, orphan_count
 from ..schemas import MANIFEST, SPECS, TEXT, UPLOAD_FILES, TableSpec
 from ..sources.csv import infer_types, null_missing, read_csv
-from ..sources.store import TableStore, path_exists
+from ..sources.files import path_exists
+from ..sources.store import TableStore
 
 LOADED, REJECTED, MISSING = "loaded", "rejected", "missing"
 

@@ -36,20 +36,24 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 RAW = "_raw_row"
+END = "\u0001end\u0001"
 
 
 def surplus_fields(width: int) -> Column:
-    """Whether the unparsed row in :data:`RAW` has more than ``width`` fields."""
-    wide = ", ".join(f"c{i} string" for i in range(width + 1))
-    parsed = F.from_csv(F.col(RAW), wide, {"quote": '"', "escape": '"'})
-    return F.col(RAW).isNotNull() & parsed[f"c{width}"].isNotNull()
+    """Whether the unparsed row in :data:`RAW` has more than ``width`` fields, empty ones
+    included: one more field added at its end is then not among the first ``width + 1``."""
+    fields = [f"c{i}" for i in range(width + 1)]
+    row = F.concat(F.col(RAW), F.lit(f",{END}"))
+    parsed = F.from_csv(row, ", ".join(f"{f} string" for f in fields), {"quote": '"', "escape": '"'})
+    found = F.exists(F.array(*[parsed[f] for f in fields]), lambda x: x.eqNullSafe(F.lit(END)))
+    return F.col(RAW).isNotNull() & ~found
 
 
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Every column of the CSV file(s) at ``path`` as text, named by the header.
 
     Reading fails if a row has more fields than the header, since its values would be
-    shifted, or if a file of a folder has other columns than the first. A row cut short
+    shifted, if a quote is never closed, or if a file of a folder has other columns than the first. A row cut short
     has NULL in its last columns.
     """
     reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true" if multiline else "false")
@@ -59,7 +63,7 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> Dat
     rows = reader.schema(StructType([*fields, StructField(RAW, StringType())])).csv(path)
     # Spark refuses to read nothing but the unparsed row, as a count would
     first = [F.coalesce(F.col(f"`{c}`"), F.lit("NULL")) for c in names[:1]]
-    message = F.concat(F.lit("a row has more fields than the header, row "), *first, F.lit(": "), F.substring(RAW, 1, 200))
+    message = F.concat(F.lit("a row has more fields than the header or an open quote, row "), *first, F.lit(": "), F.substring(RAW, 1, 200))
     sound = F.when(surplus_fields(len(names)), F.raise_error(message).cast("boolean")).otherwise(True)
     return rows.where(sound).select(*[F.col(f"`{c}`") for c in names])
 

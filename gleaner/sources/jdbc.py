@@ -81,6 +81,19 @@ def partition_options(
     }
 
 
+def read_options(
+    url: str, table: str, properties: Mapping[str, str] | None = None, fetch_size: int = 10_000
+) -> dict[str, str]:
+    """Spark's options for reading ``table``; dates with a time keep having no zone."""
+    return {
+        "url": url,
+        "dbtable": table,
+        "fetchsize": str(fetch_size),
+        "preferTimestampNTZ": "true",
+        **dict(properties or {}),
+    }
+
+
 def read_jdbc(
     spark: SparkSession, url: str, table: str,
     properties: Mapping[str, str] | None = None,
@@ -89,9 +102,6 @@ def read_jdbc(
     fetch_size: int = 10_000,
 ) -> DataFrame:
     """Read database ``table``, optionally split into ``num_partitions`` ranges of ``column``."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    reader = reader.option("fetchsize", str(fetch_size))
-    for k, v in {**dict(properties or {}),
-                 **partition_options(column, lower_bound, upper_bound, num_partitions)}.items():
-        reader = reader.option(k, v)
-    return reader.load()
+    options = read_options(url, table, properties, fetch_size)
+    split = partition_options(column, lower_bound, upper_bound, num_partitions)
+    return spark.read.format("jdbc").options(**options, **split).load()

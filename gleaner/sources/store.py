@@ -1,22 +1,20 @@
-"""A folder of stored tables on shared storage, with all-or-nothing appends.
-
-Layout: one Parquet directory per table, ``<root>/<table>.parquet``, the same layout
-:func:`~gleaner.tables.load_tables` reads. Parquet has no transactions, so an append is
-made atomic in two steps:
-
-1. the batch is written by an ordinary Spark job into a hidden staging folder inside the
-   table directory (``_staging-<id>``; Spark's readers skip names starting with ``_``);
-2. the finished folder is renamed to ``batch-<id>`` in one file-system operation.
-
-A job that dies during step 1 leaves only a hidden folder that no reader sees, so a
-rerun starts clean; after step 2 the whole batch is visible at once. Readers scan the
-table directory recursively. The rename is atomic on HDFS and other file systems with
-atomic directory rename; on object stores without one, use a table format with its own
-commit protocol instead. One writer per table is assumed.
-
-A table is created and replaced in the same way: written in full under ``_new``, then
-renamed. The rows that a replacement supersedes are kept under ``_replaced`` until someone
-clears that folder, so a failed or mistaken replacement costs nothing.
+"""A folder of stored tables on shared storage, with all-or-nothing writes.
+
+Layout: one directory per table, ``<root>/<table>.parquet``, which
+:func:`~gleaner.tables.load_tables` reads. Parquet has no transactions, so each kind of write
+has one step that makes it count:
+
+* A table is created or replaced by writing a new version in full, ``_version-<number>-<id>``
+  inside the table's directory. Spark ends a write with an empty file ``_SUCCESS``; readers
+  take the latest version that has one. A job that stops at any moment before leaves the old
+  version in use. Superseded versions stay until someone clears them, so a mistaken
+  replacement costs nothing.
+* An append is written into a hidden staging folder inside the version (``_staging-<id>``),
+  then renamed to ``batch-<id>``. Readers scan the version recursively. The rename is atomic on
+  HDFS and other file systems with atomic directory rename; on object stores without one, use a
+  table format with its own commit protocol instead.
+
+One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -28,23 +26,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import TableSpec
-from ..tables import read_stored, table_path
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
+from ..tables import VERSION, current_path, read_stored, table_path
+from .files import finished_versions, hadoop_path, names_in, next_version
 
 
 def remove_written(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller has written itself and no longer needs."""
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     fs.delete(p, True)
 
 
@@ -59,16 +47,7 @@ def write_counted(df: DataFrame, path: str, mode: str) -> int:
     return int(obs.get["rows"])
 
 
-VERSION = "version-"
-
-
-def _finished_versions(spark: SparkSession, path: str) -> list[str]:
-    """Names of the finished versions under ``path``, oldest first."""
-    fs, p = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return []
-    names = [f.getPath().getName() for f in fs.listStatus(p)]
-    return sorted(n for n in names if n.startswith(VERSION) and path_exists(spark, f"{path}/{n}/_SUCCESS"))
+RESULT = "version-"
 
 
 class VersionedResult:
@@ -86,9 +65,8 @@ class VersionedResult:
         self._written: list[str] = []
 
     def publish(self, df: DataFrame) -> None:
-        last = max(_finished_versions(self.spark, self.path), default=f"{VERSION}0")
-        number = int(last.removeprefix(VERSION).split("-")[0]) + 1
-        folder = f"{self.path}/{VERSION}{number:012d}-{uuid.uuid4().hex}"
+        number = next_version(self.spark, self.path, RESULT)
+        folder = f"{self.path}/{RESULT}{number:012d}-{uuid.uuid4().hex}"
         df.write.parquet(folder)
         self._written.append(folder)
         while len(self._written) > self.KEPT:
@@ -97,7 +75,7 @@ class VersionedResult:
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The latest finished version of a :class:`VersionedResult`."""
-    versions = _finished_versions(spark, path)
+    versions = finished_versions(spark, path, RESULT)
     if not versions:
         raise FileNotFoundError(f"nothing has been published under {path}")
     return spark.read.parquet(f"{path}/{versions[-1]}")
@@ -122,8 +100,9 @@ class TableStore:
 
     def exists(self, table: str) -> bool:
         """Whether the table's folder holds more than the remains of an unfinished job."""
-        fs, p = _hadoop_path(self.spark, self.path(table))
-        return bool(fs.exists(p)) and any(not f.getPath().getName().startswith("_temporary") for f in fs.listStatus(p))
+        path = self.path(table)
+        rows = any(not n.startswith(("_", ".")) for n in names_in(self.spark, path))
+        return rows or bool(finished_versions(self.spark, path, VERSION))
 
     def read(self, table: str) -> DataFrame:
         return read_stored(self.spark, self.root, table)
@@ -132,38 +111,24 @@ class TableStore:
         """Create ``spec``'s table empty, with its declared schema, unless it exists."""
         if self.exists(spec.name):
             return False
-        self._put(spec.name, self.spark.createDataFrame([], spec.schema))
+        self.replace(spec.name, self.spark.createDataFrame([], spec.schema))
         return True
 
-    def _put(self, table: str, df: DataFrame) -> int:
-        """Write ``df`` aside and make it the table by renaming."""
-        name = f"{table}-{uuid.uuid4().hex}"
-        new = f"{self.root}/_new/{name}"
-        rows = write_counted(df, new, "errorifexists")
-        fs, target = _hadoop_path(self.spark, self.path(table))
-        if fs.exists(target):
-            _, old = _hadoop_path(self.spark, f"{self.root}/_replaced/{name}")
-            fs.mkdirs(old.getParent())
-            if not fs.rename(target, old):
-                raise OSError(f"could not set aside the old {table}")
-        _, source = _hadoop_path(self.spark, new)
-        if not fs.rename(source, target):
-            raise OSError(f"could not put the new {table} in place")
-        return rows
-
     def replace(self, table: str, df: DataFrame) -> int:
         """Replace the table's rows and schema with ``df``; returns the rows written.
 
-        If writing ``df`` fails, the table stays as it was.
+        Until the last row is written the table stays as it was, also for good if that fails.
         """
-        return self._put(table, df)
+        path = self.path(table)
+        number = next_version(self.spark, path, VERSION)
+        return write_counted(df, f"{path}/{VERSION}{number:012d}-{uuid.uuid4().hex}", "errorifexists")
 
     def stage(self, table: str, df: DataFrame) -> StagedBatch:
         """Write ``df`` into a hidden staging folder of the table, invisible to readers.
 
         If the write fails, what it left in that folder is removed.
         """
-        path = f"{self.path(table)}/_staging-{uuid.uuid4().hex}"
+        path = f"{current_path(self.spark, self.root, table)}/_staging-{uuid.uuid4().hex}"
         try:
             rows = write_counted(df, path, "errorifexists")
         except Exception:
@@ -176,15 +141,15 @@ class TableStore:
 
     def commit(self, staged: StagedBatch) -> int:
         """Make a staged batch part of the table in one rename; returns its rows."""
-        fs, src = _hadoop_path(self.spark, staged.path)
-        _, dst = _hadoop_path(self.spark, f"{self.path(staged.table)}/batch-{uuid.uuid4().hex}")
+        fs, src = hadoop_path(self.spark, staged.path)
+        _, dst = hadoop_path(self.spark, f"{staged.path.rpartition('/')[0]}/batch-{uuid.uuid4().hex}")
         if not fs.rename(src, dst):
             raise OSError(f"could not commit staged batch {staged.path}")
         return staged.rows
 
     def discard(self, staged: StagedBatch) -> None:
         """Remove a staging folder that this process wrote and did not commit."""
-        fs, p = _hadoop_path(self.spark, staged.path)
+        fs, p = hadoop_path(self.spark, staged.path)
         fs.delete(p, True)
 
     def append(self, table: str, df: DataFrame) -> int:

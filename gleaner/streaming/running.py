@@ -33,7 +33,8 @@ from ..operators.analyses import (
     status_shares,
 )
 from ..schemas import CLAIMS, COMPLETED
-from ..sources.store import VersionedResult, path_exists, read_published, remove_written
+from ..sources.files import path_exists
+from ..sources.store import VersionedResult, read_published, remove_written
 
 
 def read_claims_stream(

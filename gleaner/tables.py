@@ -1,7 +1,8 @@
 """The four stored tables as lazy DataFrames.
 
 A folder of stored tables holds one Parquet file or directory per table, named
-``<table>.parquet``. Analyses accept either such a folder or a :class:`Tables` value,
+``<table>.parquet``. A directory may hold versions of the table, of which the latest finished
+one counts (see :mod:`gleaner.sources.store`). Analyses accept either such a folder or a :class:`Tables` value,
 so callers can pass frames that come from anywhere (a catalog, JDBC, a test).
 
 Tables opened from a folder are read on first use only, so a query that needs one table
@@ -15,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from .schemas import MANIFEST
+from .sources.files import finished_versions
 
 TABLE_NAMES: tuple[str, ...] = tuple(s.name for s in MANIFEST)
 
@@ -23,9 +25,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Spark's readers skip such a folder unless they are given its path.
+VERSION = "_version-"
+
+
+def current_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where the table's rows are: its latest finished version, or the folder itself."""
+    path = table_path(root, name)
+    versions = finished_versions(spark, path, VERSION)
+    return f"{path}/{versions[-1]}" if versions else path
+
+
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one stored table; nested batch folders written by appends are included."""
-    return spark.read.option("recursiveFileLookup", "true").parquet(table_path(root, name))
+    return spark.read.option("recursiveFileLookup", "true").parquet(current_path(spark, root, name))
 
 
 class Tables:

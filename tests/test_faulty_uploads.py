@@ -7,8 +7,10 @@ from gleaner.plans.loading import BatchRejected, append_table, load_declared_dat
 from gleaner.schemas import CLAIMS, PROVIDERS
 from gleaner.session import work_dir
 from gleaner.sources.csv import read_csv
+from gleaner.sources.files import finished_versions
 from gleaner.sources.store import TableStore
 from gleaner.streaming import ingest
+from gleaner.tables import VERSION
 
 HEAD = "provider_id,name,type,address,city,contact\n"
 
@@ -28,6 +30,26 @@ def test_a_row_with_a_field_too_many_rejects_the_batch(spark, store, tmp_path):
     assert [tuple(r) for r in read_csv(spark, str(path), PROVIDERS).collect()] == [(("2"), "Bell", "Shop", "2 Oak Ave", None, None)]
 
 
+@pytest.mark.parametrize("row, sound", [
+    ("1,Acme,Shop,1 Main St, Unit 4,Springfield,", False),
+    ("1,Acme,Shop,1 Main St,Springfield,555,", False),
+    ("1,Acme,Shop,1 Main St,Springfield,555,,", False),
+    ('1,Acme,Shop,"1 Main St, Unit 4",Springfield,', True),
+    ('1,Acme,Shop,"1 Main ""St""\nUnit 4",Springfield,555', True),
+    ("1,Acme", True),
+    ('1,"Acme, Shop', False),
+])
+@pytest.mark.parametrize("end", ["", "\n"])
+def test_no_value_is_shifted(spark, tmp_path, row, sound, end):
+    path = tmp_path / "providers.csv"
+    path.write_text(HEAD + row + end)
+    if sound:
+        assert read_csv(spark, str(path), PROVIDERS).collect()[0].provider_id == "1"
+    else:
+        with pytest.raises(Exception, match="more fields"):
+            read_csv(spark, str(path), PROVIDERS).collect()
+
+
 def test_files_of_a_folder_bind_by_name_or_fail(spark, tmp_path):
     (tmp_path / "a.csv").write_text("claim_id,food_id\n1,10\n")
     (tmp_path / "b.csv").write_text("food_id,claim_id\n20,2\n")
@@ -60,6 +82,24 @@ def test_a_failed_replacement_leaves_the_table(spark, store):
     assert store.read("providers").count() == 7
 
 
+def test_a_replacement_stopped_at_any_step_leaves_a_whole_table(spark, store):
+    """A stop is made up by leaving out the last steps of writing a version."""
+    store.replace("providers", spark.range(5))
+    store.append("providers", spark.range(5, 8))
+    (old,) = finished_versions(spark, store.path("providers"), VERSION)
+    for steps in range(3):
+        folder = f"{store.path('providers')}/{VERSION}{2 + steps:012d}-stopped"
+        if steps:
+            spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+        if steps == 2:
+            store.replace("receivers", spark.range(1))
+        assert store.read("providers").count() == 8 and store.exists("providers")
+    assert finished_versions(spark, store.path("providers"), VERSION) == [old]
+    store.replace("providers", store.read("providers").limit(2))
+    store.append("providers", spark.range(1))
+    assert store.read("providers").count() == 3
+
+
 def test_streamed_row_with_surplus_fields_is_quarantined(spark, tmp_path):
     (tmp_path / "incoming").mkdir()
     (tmp_path / "incoming" / "a.csv").write_text(

@@ -2,7 +2,7 @@
 
 import pytest
 
-from gleaner.sources.jdbc import MODES, connection_properties, partition_options
+from gleaner.sources.jdbc import MODES, connection_properties, partition_options, read_options
 
 
 def test_credentials_are_passed_through():
@@ -24,6 +24,11 @@ def test_partition_options():
         partition_options("claim_id", None, 10, 4)
 
 
+def test_times_are_read_without_a_zone():
+    assert read_options("jdbc:x", "claims", {"user": "reader"}, 50) == {
+        "url": "jdbc:x", "dbtable": "claims", "fetchsize": "50", "preferTimestampNTZ": "true", "user": "reader"}
+
+
 def test_modes():
     assert MODES["replace"] == "overwrite" and MODES["append"] == "append"
 
