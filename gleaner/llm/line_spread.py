@@ -8,7 +8,7 @@ All of it is DataFrame operations.
 
 A document that was copied to many sites is not boilerplate. Copies have the rest of their text
 in common, too, pages that only share a notice do not. So sites count once for each rest of a
-text, known by the least hash of its groups of three words, which few edits change. A line with
+text, known by the least hash of its pairs of words, which few edits change. A line with
 less than one rest for every ``1 / MIN_RESTS`` texts belongs to copies and stays.
 
 Lines are compared without white space around them. Blank lines, null texts and rows without a
@@ -47,12 +47,8 @@ def _keys(text: Column) -> Column:
 
 
 def _mark(line: Column) -> Column:
-    """The least hash of three successive words of a line; null for a blank one."""
-    words = F.split(F.btrim(line, F.lit(WHITE_SPACE)), "[ \t]+")
-    hashes = let(
-        words, lambda w: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
-    )
-    return F.when(F.btrim(line, F.lit(WHITE_SPACE)) != "", F.array_min(hashes))
+    """The least hash of two successive words of a line."""
+    return F.array_min(let(F.split(line, " "), lambda w: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1)))))
 
 
 def _on_many_sites(docs: DataFrame, text: str, site: str, min_sites: int, min_sites_long: int) -> DataFrame:
