@@ -12,21 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from gleaner.session import work_dir
+from gleaner.operators.graph import components, stored
 
-BATCH_BYTES = 4 << 20
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and return it as a table.
+__all__ = [
+    "components", "let", "map_texts", "runs", "sample_of", "small", "smallest_linked", "stored", "summed", "whole_groups",
+]
 
-    Later steps then read files instead of repeating the work, a lost executor costs no
-    more than its running tasks, and Spark knows the real size when it picks a join.
-    """
-    spark = df.sparkSession
-    path = work_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+BATCH_BYTES = 4 << 20
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -97,46 +89,6 @@ def smallest_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         low = new
 
 
-def components(edges: DataFrame, purpose: str) -> DataFrame:
-    """The connected components of an undirected graph, as ``(node, component)``.
-
-    ``edges`` has the integer columns ``a`` and ``b``. A component is named by its smallest
-    node. Each round links every node to the smallest node next to it, first among its
-    larger neighbours, then among its smaller ones, so that a component of any shape turns
-    into a star within a few rounds. Nodes with many neighbours cost no more than their
-    share: minima are taken before the shuffle, and the joins can be split.
-    """
-    edges = stored(
-        edges.where("a != b")
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct(),
-        purpose,
-    )
-    state = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.min("b").alias("low"))
-        low = low.select("a", F.least("a", "low").alias("low"))
-        edges = (
-            both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        ).distinct()
-        low = edges.groupBy("a").agg(F.min("b").alias("low"))
-        edges = stored(
-            edges.join(low, "a")
-            .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
-            .select("e.*")
-            .where("a != b")
-            .distinct(),
-            purpose,
-        )
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
-    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
-
-
 def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about :data:`BATCH_BYTES`, since lists and texts take
     several times their size as Python objects."""

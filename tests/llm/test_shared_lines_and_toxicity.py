@@ -63,7 +63,7 @@ def test_toxicity_depends_on_the_text_alone(spark):
     bad = ["vilevile", "zq", "毒话"]
     pick, texts, labels = random.Random(2), [], []
     for i in range(600):
-        toxic = i % 3 == 0
+        toxic = i % 5 == 0
         if i % 2:
             text = words(("t", i), 30)
             if toxic:
