@@ -23,7 +23,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are less likely than :data:`TOXIC` to be toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = toxicity.train(docs, labels)
-    return toxicity.score(docs, model, keep=docs.columns).where(F.col("score") < TOXIC).select(*docs.columns)
+    marked = docs.select(F.col("doc_id").alias("toxic_id"), F.xxhash64("text").alias("toxic_text"), "text")
+    scored = toxicity.score(marked, model, keep=["toxic_id", "toxic_text"])
+    toxic = stored(scored.where(F.col("score") >= TOXIC).select("toxic_id", "toxic_text"), "toxic-documents")
+    same = F.col("doc_id").eqNullSafe(F.col("toxic_id")) & (F.xxhash64("text") == F.col("toxic_text"))
+    return docs.join(toxic, same, "left_anti")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,11 +46,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids, checked to decode to the text."""
+    """The documents' token ids, checked to decode to the text.
+
+    They are stored in between, so that a task never needs two Python processes at once.
+    """
     description = byte_bpe.read_description(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
-    encoded = byte_bpe.encode(docs, description, keep=["doc_id", "lang", "source", "text"])
-    decoded = byte_bpe.decode(encoded, description, keep=["doc_id", "lang", "source", "text", "ids"])
-    exact = F.col("decoded") == F.coalesce("text", F.lit(""))
+    docs = docs.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")), 256))
+    encoded = stored(byte_bpe.encode(docs, description, keep=["doc_id", "lang", "source", "digest"]), "encoded-documents")
+    decoded = byte_bpe.decode(encoded, description, keep=["doc_id", "lang", "source", "digest", "ids"])
+    exact = F.sha2("decoded", 256) == F.col("digest")
     return decoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), exact.alias("exact"))
 
 
