@@ -23,8 +23,9 @@ KEPT_AS_STORED = (
     "proxy-authenticate proxy-authentication-info proxy-connection te trailer transfer-encoding upgrade"
 ).split()
 
-#: Query parameters that do not select a page.
-_TRACKING = r"^(utm_[a-z]+|fbclid|gclid|phpsessid|jsessionid|sid|ref)(=|$)"
+#: Query parameters that do not select a page. Some sites number their articles with ``sid``;
+#: it names a session only if its value is long and random.
+_TRACKING = r"^((utm_[a-z]+|fbclid|gclid|phpsessid|jsessionid)(=|$)|sid=([0-9a-f-]{24,}|[0-9a-z]{26,})$)"
 
 
 def canonical_url(url: Column) -> Column:

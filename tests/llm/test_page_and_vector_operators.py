@@ -55,6 +55,14 @@ def test_names_inside_an_article_remove_no_important_text(spark):
     assert got == {i: f"Methods {i} Work {i} Impact {i}" for i in range(30)} | {30: "Methods 30 Work 30"}
 
 
+def test_pages_that_parameters_select_have_keys_of_their_own(spark):
+    same = ["http://www.a.org/x?b=2&a=1#top", "https://a.org:443/x/?a=1&b=2&utm_source=n&sid=0123456789abcdef01234567"]
+    other = ["a.org/x?a=1&b=2&ref=7", "a.org/x?a=1&b=2&ref=8", "a.org/x?a=1&b=2&sid=03/04/21/1200", "a.org/x?a=1&b=2&sid=5"]
+    rows = spark.createDataFrame([(u,) for u in same + other], "url string")
+    keys = [r[0] for r in rows.select(revisits.canonical_url(rows["url"])).collect()]
+    assert keys[0] == keys[1] and len(set(keys)) == 5
+
+
 def test_revisits(spark):
     def at(day, second=0):
         return dt.datetime(2024, 1, day, 12, 0, second)
