@@ -36,14 +36,16 @@ def remove_written(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def write_counted(df: DataFrame, path: str, mode: str) -> int:
+def write_counted(df: DataFrame, path: str, mode: str, folders: str | None = None) -> int:
     """Write ``df`` as Parquet and return the number of rows written, in the same pass.
 
+    With ``folders`` each value of that column gets a folder of its own.
+
     Observed metrics are matched by name, so each write gets its own name and
     concurrent writes from several threads cannot swap counts.
     """
     obs = Observation(f"written-{uuid.uuid4().hex}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path, partitionBy=folders)
     return int(obs.get["rows"])
 
 
@@ -114,14 +116,15 @@ class TableStore:
         self.replace(spec.name, self.spark.createDataFrame([], spec.schema))
         return True
 
-    def replace(self, table: str, df: DataFrame) -> int:
+    def replace(self, table: str, df: DataFrame, folders: str | None = None) -> int:
         """Replace the table's rows and schema with ``df``; returns the rows written.
 
         Until the last row is written the table stays as it was, also for good if that fails.
+        ``folders`` names a column that only deals the rows into folders and isn't stored.
         """
         path = self.path(table)
         number = next_version(self.spark, path, VERSION)
-        return write_counted(df, f"{path}/{VERSION}{number:012d}-{uuid.uuid4().hex}", "errorifexists")
+        return write_counted(df, f"{path}/{VERSION}{number:012d}-{uuid.uuid4().hex}", "errorifexists", folders)
 
     def stage(self, table: str, df: DataFrame) -> StagedBatch:
         """Write ``df`` into a hidden staging folder of the table, invisible to readers.
