@@ -11,7 +11,9 @@ whose whole beam is near it may have more neighbours than the beam holds, so it
 with the whole shard. Cosines are verified in double precision.
 
 Vectors that are null, zero, or have null or non-finite components are linked with nothing,
-as are vectors without a label and vectors of different lengths. Repeated rows are copies.
+as are vectors without a label and vectors of different lengths. Repeated rows are copies
+of each other, and each comes out once. So does each row of an id with several vectors, whose
+links may be counted together.
 """
 
 from __future__ import annotations
@@ -166,9 +168,10 @@ def near_duplicates(
     """One row per vector: ``vec_id``, ``n_links``, the number of other vectors with a cosine
     of at least ``threshold``, and ``component_id``, the smallest id reachable by links."""
     every = rows.select(F.col(vec_id).alias("vec_id"), F.col(label).cast("long").alias("label"), F.col(embedding).alias("vector"))
-    usable = every.where(F.col("label").isNotNull() & _usable(F.col("vector")))
-    keyed = usable.withColumns({"h1": F.xxhash64("label", "vector"), "h2": F.xxhash64(F.lit(1), "label", "vector")})
-    heads = keyed.groupBy("h1", "h2").agg(F.min("vec_id").alias("head"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector"))
+    usable = F.col("label").isNotNull() & _usable(F.col("vector"))
+    hashes = {"h1": F.xxhash64("label", "vector"), "h2": F.xxhash64(F.lit(1), "label", "vector")}
+    keyed = every.withColumns({name: F.when(usable, h) for name, h in hashes.items()})
+    heads = keyed.where("h1 is not null").groupBy("h1", "h2").agg(F.min("vec_id").alias("head"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector"))
     heads = stored(heads.withColumn("width", F.size("vector")), "different-vectors")
     sizes = heads.groupBy("label", "width").agg(F.ceil(F.count("*") / shard).cast("int").alias("shards"))
     dealt = heads.join(sizes, ["label", "width"]).withColumn("shard", F.pmod(F.xxhash64("head"), "shards").cast("int"))
@@ -182,11 +185,8 @@ def near_duplicates(
     groups = components(found.select(F.col("head").alias("a"), F.col("low").alias("b")), "vector-groups")
     linked = found.groupBy("head").agg(F.sum("linked").alias("linked"))
     about = heads.select("h1", "h2", "head", "copies").join(linked, "head", "left").join(groups, F.col("head") == F.col("node"), "left")
-    members = keyed.select(F.col("vec_id").alias("member"), "h1", "h2").join(about, ["h1", "h2"]).select(
-        "member",
-        (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),
-        F.coalesce("component", "head").alias("component_id"),
-    )
-    return every.select("vec_id").join(members, F.col("vec_id") == F.col("member"), "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
+    return keyed.select("vec_id", "h1", "h2").join(about, ["h1", "h2"], "left").select(
+        "vec_id",
+        F.coalesce(F.col("copies") - 1 + F.coalesce("linked", F.lit(0)), F.lit(0)).alias("n_links"),
+        F.coalesce("component", "head", "vec_id").alias("component_id"),
     )

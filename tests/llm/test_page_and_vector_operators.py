@@ -117,6 +117,16 @@ def test_near_embeddings_equal_brute_force(spark):
     assert sum(got[i][1] == want[i][1] for i in want) >= 0.98 * len(want)
 
 
+def test_repeated_vectors_come_out_once_each(spark):
+    rows = [(1, [1.0, 0.0], 1)] * 3 + [(2, [0.99, 0.01], 1), (3, [0.0, 1.0], 1), (3, [0.0, 1.0], 2), (None, None, 1)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    found = embedding_dedup.near_duplicates(vectors).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(
+        map(str, [(1, 3, 1)] * 3 + [(2, 3, 1), (3, 0, 3), (3, 0, 3), (None, 0, None)])
+    )
+    assert embedding_dedup.near_duplicates(vectors.limit(0)).count() == 0
+
+
 def test_a_search_is_tested_where_links_are_rare():
     class FirstNodes:
         """A poor graph, whose search sees no more than the first nodes."""
