@@ -36,3 +36,19 @@ def test_bursts_with_late_rows_and_a_restart(spark, scratch):
     assert got == _expected(first + late, 3) and got
     table = bursts.claim_bursts(spark.createDataFrame(first + late, CLAIMS.schema), 2)
     assert Counter(tuple(r) for r in table.collect()) == _expected(first + late, 2)
+
+
+def test_a_waiting_claim_is_kept_once_and_forgotten_in_time(spark, scratch):
+    work = f"{scratch}/bursts-{uuid.uuid4().hex}"
+    t = datetime(2025, 3, 1, 12)
+    old = [(i, 1, i, "Pending", t + timedelta(minutes=i)) for i in range(50)]
+    new = [(100 + i, 1, i, "Pending", t + timedelta(days=50, minutes=i)) for i in range(50)]
+    for epoch, rows in enumerate((old, new, new[:1])):
+        spark.createDataFrame(rows, CLAIMS.schema).coalesce(1).write.mode("append").parquet(f"{work}/incoming")
+        claims = running.read_claims_stream(spark, f"{work}/incoming")
+        query = bursts.stream_claim_bursts(claims, f"{work}/result", f"{work}/checkpoint")
+        query.awaitTermination()
+        assert sum(s.numRowsTotal for s in query.lastProgress.stateOperators) == 0
+    waiting = spark.read.parquet(f"{work}/checkpoint/open-windows/epoch={epoch}")
+    assert {r["claim_id"] for r in waiting.collect()} == {r[0] for r in new}
+    assert waiting.count() == len(new) + 1
