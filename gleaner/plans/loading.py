@@ -104,12 +104,13 @@ def key_and_reference_problems(
     """Violations of a typed batch: NULL, repeated or stored keys, and orphan references.
 
     All counts come back from one Spark action: the key counts and one orphan count per
-    reference are unioned into a handful of ``(check, n)`` rows.
+    reference are unioned into a handful of ``(check, n)`` rows. The stored tables' sizes,
+    which Parquet files state, are asked for before.
     """
     key = spec.key
     per_key = batch.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    stored = keys_found_in(per_key, key, store.read(spec.name), key).withColumn(
-        "_stored", F.lit(True))
+    table = store.read(spec.name)
+    stored = keys_found_in(per_key, key, table, key, table.count()).withColumn("_stored", F.lit(True))
 
     def check(name: str, count) -> "F.Column":
         return F.struct(F.lit(name).alias("check"), count.cast("bigint").alias("n"))
@@ -120,8 +121,8 @@ def key_and_reference_problems(
         check("stored", F.count_if(F.col("_stored").isNotNull())),
     ).alias("c")).select(F.inline("c"))
     for ref in spec.references:
-        bad = orphan_count(batch, ref.column, store.read(ref.parent), ref.parent_column,
-                           small_child=True)
+        parent = store.read(ref.parent)
+        bad = orphan_count(batch, ref.column, parent, ref.parent_column, small_child=True, parent_rows=parent.count())
         counts = counts.unionByName(bad.select(F.inline(F.array(check(ref.column, F.col("n"))))))
     n = {r["check"]: r["n"] for r in counts.collect()}
 

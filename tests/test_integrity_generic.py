@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from gleaner.operators import integrity
 from gleaner.operators.integrity import check_primary_key, orphans
 
 
@@ -66,3 +67,15 @@ def test_orphan_rows_without_broadcasts(spark, data_dir):
             assert sorted(map(tuple, got), key=str) == want
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_keys_of_a_large_table_are_joined_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(integrity, "KEYS_PER_TASK", 1000)
+    stored, keys = spark.range(20_000).toDF("k"), spark.range(0, 40_000, 2).toDF("k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = integrity.keys_found_in(keys, "k", stored, "k", stored.count())
+        parts = [r["n"] for r in found.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(parts) == 10_000 and max(parts) <= 1000
