@@ -34,8 +34,23 @@ def distinct_keys(df: DataFrame, column: str, alias: str = "_key") -> DataFrame:
 # Sorting so many keys takes a task some tens of megabytes.
 KEYS_PER_TASK = 250_000
 
+# Fewer keys than these are left for Spark to broadcast, which its default limit of 10 MB allows.
+KEYS_TO_HASH = 500_000
 
-def keys_found_in(keys: DataFrame, key: str, big: DataFrame, big_column: str, big_rows: int = 0) -> DataFrame:
+
+def hashed(keys: DataFrame, rows: int) -> DataFrame:
+    """``keys``, of which there are up to ``rows``, for the right side of a join.
+
+    If they are too many to broadcast, each task keeps its part of them in a hash table. The rows
+    that they meet then stream past, where Spark would otherwise sort both sides. The keys must be
+    distinct, so that no part outgrows the others.
+    """
+    return keys.hint("shuffle_hash") if rows > KEYS_TO_HASH else keys
+
+
+def keys_found_in(
+    keys: DataFrame, key: str, big: DataFrame, big_column: str, big_rows: int = 0, key_rows: int = 0
+) -> DataFrame:
     """Distinct values of ``keys[key]`` that occur in ``big[big_column]``.
 
     Written for a small ``keys`` (an upload batch) and a large ``big`` (a stored table):
@@ -44,18 +59,20 @@ def keys_found_in(keys: DataFrame, key: str, big: DataFrame, big_column: str, bi
     only scanned, never shuffled. Otherwise it is a sort-merge semi join, as usual.
 
     Adaptive execution merges the parts of such a join by their compressed size, and keys
-    compress so well that a task may get millions. Callers that know how many rows ``big`` has
-    pass them as ``big_rows``; a large table is then joined in parts that stay as they are.
+    compress so well that a task may get millions. Callers that know how many rows ``big`` and
+    ``keys`` have pass them as ``big_rows`` and ``key_rows``; a large join then has parts that stay
+    as they are, and many keys are :func:`hashed` instead of sorted.
     """
     candidates = keys.where(F.col(key).isNotNull()).select(F.col(key).alias("_key")).distinct()
-    if big_rows > 10 * KEYS_PER_TASK:
+    rows = max(big_rows, key_rows)
+    if rows > 10 * KEYS_PER_TASK:
         # more parts than the session's usual number, or Spark would leave out this step
         usual = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        candidates = candidates.repartition(usual + big_rows // KEYS_PER_TASK, "_key")
+        candidates = candidates.repartition(usual + rows // KEYS_PER_TASK, "_key")
     return (
         big.where(F.col(big_column).isNotNull())
         .select(F.col(big_column).alias("_key"))
-        .join(candidates, "_key", "left_semi")
+        .join(hashed(candidates, key_rows), "_key", "left_semi")
         .distinct()
         .select(F.col("_key").alias(key))
     )
@@ -155,20 +172,20 @@ def claim_key_check(spark: SparkSession, source: str) -> DataFrame:
 
 def orphans(
     child: DataFrame, column: str, parent: DataFrame, parent_column: str,
-    small_child: bool = False, parent_rows: int = 0,
+    small_child: bool = False, parent_rows: int = 0, child_rows: int = 0,
 ) -> DataFrame:
     """Rows of ``child`` whose non-NULL ``column`` equals no ``parent_column`` value.
 
     All child columns are returned unchanged; repeated rows stay repeated. With
     ``small_child`` (an upload batch checked against a stored table) the parent keys are
     first narrowed to those the child uses, see :func:`keys_found_in`, which also says what
-    ``parent_rows`` is for. Otherwise they are joined as they are: an aggregate between
-    shuffle and join would keep adaptive execution from splitting a reference that many child
-    rows share.
+    ``parent_rows`` and ``child_rows`` are for. Otherwise they are joined as they are: an
+    aggregate between shuffle and join would keep adaptive execution from splitting a reference
+    that many child rows share.
     """
     if small_child:
-        parent_keys = keys_found_in(child, column, parent, parent_column, parent_rows).select(
-            F.col(column).alias("_key"))
+        found = keys_found_in(child, column, parent, parent_column, parent_rows, child_rows)
+        parent_keys = hashed(found.select(F.col(column).alias("_key")), child_rows)
     else:
         parent_keys = parent.select(F.col(parent_column).alias("_key"))
     return (
@@ -180,7 +197,7 @@ def orphans(
 
 def orphan_count(
     child: DataFrame, column: str, parent: DataFrame, parent_column: str,
-    small_child: bool = False, parent_rows: int = 0,
+    small_child: bool = False, parent_rows: int = 0, child_rows: int = 0,
 ) -> DataFrame:
     """One row ``n``: how many ``child`` rows :func:`orphans` would return.
 
@@ -190,7 +207,7 @@ def orphan_count(
     """
     per_value = child.where(F.col(column).isNotNull()).groupBy(column).agg(
         F.count(F.lit(1)).alias("_rows"))
-    missing = orphans(per_value, column, parent, parent_column, small_child, parent_rows)
+    missing = orphans(per_value, column, parent, parent_column, small_child, parent_rows, child_rows)
     return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("n"))
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from ..functions.parsing import too_long
 from ..operators.conform import conform
-from ..operators.integrity import keys_found_in, orphan_count
+from ..operators.integrity import hashed, keys_found_in, orphan_count
 from ..schemas import MANIFEST, SPECS, TEXT, UPLOAD_FILES, TableSpec
 from ..sources.csv import infer_types, null_missing, read_csv
 from ..sources.files import path_exists
@@ -104,25 +104,27 @@ def key_and_reference_problems(
     """Violations of a typed batch: NULL, repeated or stored keys, and orphan references.
 
     All counts come back from one Spark action: the key counts and one orphan count per
-    reference are unioned into a handful of ``(check, n)`` rows. The stored tables' sizes,
-    which Parquet files state, are asked for before.
+    reference are unioned into a handful of ``(check, n)`` rows. The sizes of the batch and the
+    stored tables, which Parquet files state, are asked for before.
     """
     key = spec.key
     per_key = batch.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    table = store.read(spec.name)
-    stored = keys_found_in(per_key, key, table, key, table.count()).withColumn("_stored", F.lit(True))
+    table, rows = store.read(spec.name), batch.count()
+    stored = keys_found_in(per_key, key, table, key, table.count(), rows).withColumn("_stored", F.lit(True))
 
     def check(name: str, count) -> "F.Column":
         return F.struct(F.lit(name).alias("check"), count.cast("bigint").alias("n"))
 
-    counts = per_key.join(stored, key, "left").agg(F.array(
+    counts = per_key.join(hashed(stored, rows), key, "left").agg(F.array(
         check("null", F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0))),
         check("repeated", F.count_if(F.col(key).isNotNull() & (F.col("n") >= 2))),
         check("stored", F.count_if(F.col("_stored").isNotNull())),
     ).alias("c")).select(F.inline("c"))
     for ref in spec.references:
         parent = store.read(ref.parent)
-        bad = orphan_count(batch, ref.column, parent, ref.parent_column, small_child=True, parent_rows=parent.count())
+        bad = orphan_count(
+            batch, ref.column, parent, ref.parent_column, small_child=True, parent_rows=parent.count(), child_rows=rows
+        )
         counts = counts.unionByName(bad.select(F.inline(F.array(check(ref.column, F.col("n"))))))
     n = {r["check"]: r["n"] for r in counts.collect()}
 

@@ -79,3 +79,18 @@ def test_keys_of_a_large_table_are_joined_in_small_parts(spark, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert sum(parts) == 10_000 and max(parts) <= 1000
+
+
+def test_keys_of_a_large_upload_are_hashed_not_sorted(spark, monkeypatch):
+    monkeypatch.setattr(integrity, "KEYS_TO_HASH", 1000)
+    parents, child = spark.range(20_000).toDF("k"), spark.range(0, 40_000, 2).toDF("ref")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        n = integrity.orphan_count(
+            child, "ref", parents, "k", small_child=True, parent_rows=parents.count(), child_rows=child.count()
+        )
+        plan = n._jdf.queryExecution().executedPlan().toString()
+        assert n.first()["n"] == 10_000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
