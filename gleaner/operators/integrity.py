@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import parse_key, too_long
 from ..schemas import CLAIMS, FOOD_LISTINGS, MANIFEST, PROVIDERS, RECEIVERS, TEXT
 from ..schemas import TableSpec
+from ..session import broadcast_limit
 from ..tables import Tables, as_tables, table_path
 from .conform import column_sql, missing_sql, trim_sql
 
@@ -34,18 +35,23 @@ def distinct_keys(df: DataFrame, column: str, alias: str = "_key") -> DataFrame:
 # Sorting so many keys takes a task some tens of megabytes.
 KEYS_PER_TASK = 250_000
 
-# Fewer keys than these are left for Spark to broadcast, which its default limit of 10 MB allows.
+# Fewer keys than these are left for Spark to broadcast, if the session's limit allows it.
 KEYS_TO_HASH = 500_000
 
+# What a key and a flag beside it count towards that limit.
+KEY_BYTES = 24
+
 
 def hashed(keys: DataFrame, rows: int) -> DataFrame:
     """``keys``, of which there are up to ``rows``, for the right side of a join.
 
     If they are too many to broadcast, each task keeps its part of them in a hash table. The rows
-    that they meet then stream past, where Spark would otherwise sort both sides. The keys must be
-    distinct, so that no part outgrows the others.
+    that they meet then stream past, where Spark would otherwise sort both sides, and each sort
+    takes a task at least one memory page of up to 64 MB. The keys must be distinct, so that no
+    part outgrows the others.
     """
-    return keys.hint("shuffle_hash") if rows > KEYS_TO_HASH else keys
+    few = min(KEYS_TO_HASH, broadcast_limit(keys.sparkSession) // KEY_BYTES)
+    return keys.hint("shuffle_hash") if rows > few else keys
 
 
 def keys_found_in(

@@ -60,6 +60,14 @@ def sized_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
     }
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Up to how many bytes adaptive execution broadcasts a side of a join; 0 if it never does."""
+    limit = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
+    limit = limit or spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"\s*(-?\d+)\s*([kmgtp]?)b?\s*", limit.lower()).groups()
+    return max(0, int(number)) * 1024 ** " kmgtp".index(unit or " ")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 

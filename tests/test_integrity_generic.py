@@ -94,3 +94,17 @@ def test_keys_of_a_large_upload_are_hashed_not_sorted(spark, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_keys_over_the_broadcast_limit_of_the_session_are_hashed(spark):
+    parents, child = spark.range(20_000).toDF("k"), spark.range(0, 40_000, 2).toDF("ref")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        n = integrity.orphan_count(
+            child, "ref", parents, "k", small_child=True, parent_rows=parents.count(), child_rows=child.count()
+        )
+        assert n.first()["n"] == 10_000
+        plan = n._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
